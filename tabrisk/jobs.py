@@ -67,3 +67,13 @@ JOBS = {
     "load_table_with_fallback": pr.load_table_with_fallback,
     "patient_eda_report": pr.patient_eda_report,
 }
+
+from tabrisk.plans import request_reports as rqr
+
+JOBS.update({
+    "parse_request_bodies": rqr.parse_request_bodies,
+    "validate_requests": rqr.validate_requests,
+    "apply_request_defaults": rqr.apply_request_defaults,
+    "dedupe_requests": rqr.dedupe_requests,
+    "request_rejects_by_site": rqr.request_rejects_by_site,
+})
