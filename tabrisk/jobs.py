@@ -77,3 +77,16 @@ JOBS.update({
     "dedupe_requests": rqr.dedupe_requests,
     "request_rejects_by_site": rqr.request_rejects_by_site,
 })
+
+from tabrisk.plans import training as tr
+
+JOBS.update({
+    "train_stroke_model": tr.train_stroke_model,
+    "fit_boosted_trees": tr.fit_boosted_trees,
+    "feature_importance": tr.feature_importance,
+    "score_patient_table": tr.score_patient_table,
+    "refresh_risk_dashboard": tr.refresh_risk_dashboard,
+    "score_request_batch": tr.score_request_batch,
+    "gender_stratified_models": tr.gender_stratified_models,
+    "explain_predictions": tr.explain_predictions,
+})
