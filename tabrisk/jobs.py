@@ -90,3 +90,16 @@ JOBS.update({
     "gender_stratified_models": tr.gender_stratified_models,
     "explain_predictions": tr.explain_predictions,
 })
+
+from tabrisk.plans import comparison as cmp
+
+JOBS.update({
+    "fit_decision_tree": cmp.fit_decision_tree,
+    "fit_random_forest": cmp.fit_random_forest,
+    "fit_logistic_regression": cmp.fit_logistic_regression,
+    "fit_rbf_svm": cmp.fit_rbf_svm,
+    "knn_classify_patients": cmp.knn_classify_patients,
+    "tune_knn_grid": cmp.tune_knn_grid,
+    "refit_final_model": cmp.refit_final_model,
+    "smote_oversample": cmp.smote_oversample,
+})
