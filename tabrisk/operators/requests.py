@@ -111,8 +111,8 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def validate_distinct(requests: DataFrame) -> DataFrame:
-    """One judged row per request_id.  Rows are judged before they are
-    reduced to one per request, so filters on the judgement sit above the
+    """One checked row per request_id.  Rows are checked before they are
+    reduced to one per request, so filters on the outcome sit above the
     aggregation instead of being expanded into the parsing expressions."""
     return one_per_request(validate(requests))
 

@@ -130,9 +130,9 @@ def _knn_grid(data: DataFrame, ks=range(3, 20, 2), ps=(1, 2, 3, 4)) -> DataFrame
     allp = parts[0]
     for x in parts[1:]:
         allp = allp.unionByName(x)
-    judged = allp.join(folds.select(F.col("id").alias("q_id"), "stroke", "fold"), on="q_id")
+    checked = allp.join(folds.select(F.col("id").alias("q_id"), "stroke", "fold"), on="q_id")
     correct = ((F.col("_votes") > F.col("k") / 2).cast("int") == F.col("stroke")).cast("double")
-    per_fold = judged.groupBy("k", "p", "fold").agg(F.avg(correct).alias("acc"))
+    per_fold = checked.groupBy("k", "p", "fold").agg(F.avg(correct).alias("acc"))
     grid = per_fold.groupBy("k", "p").agg(F.avg("acc").alias("mean_accuracy"))
     best = grid.select(F.min_by(F.struct("k", "p"),
                                 F.struct(-F.col("mean_accuracy"), F.col("k"), F.col("p")))).scalar()

@@ -47,9 +47,9 @@ def request_rejects_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per sending site and failing field, with their share
     of the site's requests.  Both sides are aggregated per site before the
     join, so a site sending a large share of the traffic is one row."""
-    judged = validated_requests(spark, data_dir)
-    per_site = judged.groupBy("site_code").agg(F.count(F.lit(1)).alias("_site_requests"))
-    errors = (judged.where(~F.col("valid"))
+    checked = validated_requests(spark, data_dir)
+    per_site = checked.groupBy("site_code").agg(F.count(F.lit(1)).alias("_site_requests"))
+    errors = (checked.where(~F.col("valid"))
               .select("site_code", F.explode("errors").alias("error"))
               .groupBy("site_code", "error").agg(F.count(F.lit(1)).alias("requests")))
     return errors.join(per_site, on="site_code", how="inner").select(

@@ -120,8 +120,8 @@ def refresh_risk_dashboard(spark: SparkSession, data_dir: str, k: int = 30,
                       "stroke_prediction", F.col("stroke").cast("int").alias("stroke"))
 
 
-def _score_requests(model: PipelineModel, judged: DataFrame) -> DataFrame:
-    valid = rq.with_defaults(judged.where("valid"))
+def _score_requests(model: PipelineModel, checked: DataFrame) -> DataFrame:
+    valid = rq.with_defaults(checked.where("valid"))
     scored = stroke.score(model, valid.select("request_id", "site_code", *rq.FIELD_ORDER))
     return scored.select("request_id", "site_code", F.col("prediction").alias("stroke_prediction"),
                          F.col("risk").alias("stroke_risk"), "risk_tier")
@@ -131,10 +131,10 @@ def score_request_batch(spark: SparkSession, data_dir: str, reject_path: str | N
     """Validate, default and score every distinct request with the saved
     model; invalid requests go to a reject table with their errors."""
     model = stroke_model(spark, data_dir)
-    judged = storage.checkpointed(rq.validate_distinct(read_table(spark, data_dir, "risk_requests")))
-    rejects = judged.where(~F.col("valid")).select("request_id", "site_code", "errors")
+    checked = storage.checkpointed(rq.validate_distinct(read_table(spark, data_dir, "risk_requests")))
+    rejects = checked.where(~F.col("valid")).select("request_id", "site_code", "errors")
     sinks.write_parquet(rejects, reject_path or storage.new_version(spark, "request_rejects"))
-    return _score_requests(model, judged)
+    return _score_requests(model, checked)
 
 
 def gender_stratified_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

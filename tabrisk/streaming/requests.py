@@ -1,6 +1,6 @@
 """Continuous request validation.
 
-Requests are read as a file stream; each row is judged by the request rules
+Requests are read as a file stream; each row is checked by the request rules
 (stateless), then deduplicated on request_id with streaming state, so a retry
 or duplicate delivery in any later micro-batch adds nothing.  Valid and
 invalid requests go to two Parquet file sinks, each with its own checkpoint;
@@ -28,21 +28,21 @@ REQUEST_SCHEMA = T.StructType([
 OUTPUT = ["request_id", "site_code", "valid", "errors"]
 
 
-def judged_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Requests of ``source`` as a stream, judged, one row per request_id."""
+def checked_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Requests of ``source`` as a stream, checked, one row per request_id."""
     stream = (spark.readStream.schema(REQUEST_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    judged = rq.validate(stream).select(*OUTPUT)
-    return judged.dropDuplicates(["request_id"])
+    checked = rq.validate(stream).select(*OUTPUT)
+    return checked.dropDuplicates(["request_id"])
 
 
 def start_validation(spark: SparkSession, source: str, out_root: str, files_per_batch: int = 1,
                      available_now: bool = True):
     """Start the accepted and rejected sinks; returns the two queries."""
-    judged = judged_stream(spark, source, files_per_batch)
+    checked = checked_stream(spark, source, files_per_batch)
     queries = []
     for name, cond in (("accepted", F.col("valid")), ("rejected", ~F.col("valid"))):
-        writer = (judged.where(cond).writeStream.format("parquet").outputMode("append")
+        writer = (checked.where(cond).writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out_root}/{name}")
                   .option("checkpointLocation", f"{out_root}/_checkpoints/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer
