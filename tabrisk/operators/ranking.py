@@ -38,7 +38,11 @@ def _with_range(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if group_cols:
         joined = df.join(bounds, on=list(group_cols), how="inner")
     else:
-        joined = df.withColumn("_bounds", bounds.select("_bounds").scalar())
+        # One table-wide set of at most ``ranges`` - 1 bounds: a small
+        # aggregate, brought to the driver and applied as a literal array.
+        values = bounds.first()["_bounds"] or []
+        joined = df.withColumn("_bounds", F.array(*[F.lit(b) for b in values]).cast(
+            f"array<{df.schema[order_col].dataType.simpleString()}>"))
     return joined.withColumn("_range", rng).drop("_bounds")
 
 
