@@ -64,3 +64,34 @@ def validate_request_stream(spark: SparkSession, source: str, out_root: str,
     for q in start_validation(spark, source, out_root, files_per_batch):
         q.awaitTermination()
     return read_validation(spark, out_root)
+
+
+SCORED = ["request_id", "site_code", "stroke_prediction", "stroke_risk", "risk_tier"]
+
+
+def score_request_stream(spark: SparkSession, model, source: str, out_root: str,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Score valid requests as they arrive with a fitted pipeline (stateless
+    per row), rejected ones with their errors to a second sink.  Deduplication
+    state on request_id keeps one answer per request across batches and
+    restarts; returns the scored sink after everything available is done."""
+    from tabrisk.models import stroke
+
+    stream = (spark.readStream.schema(REQUEST_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    checked = rq.validate(stream).dropDuplicates(["request_id"])
+    valid = rq.with_defaults(checked.where(F.col("valid"))).select("request_id", "site_code", *rq.FIELD_ORDER)
+    scored = stroke.score(model, valid).select(
+        "request_id", "site_code", F.col("prediction").alias("stroke_prediction"),
+        F.col("risk").alias("stroke_risk"), "risk_tier")
+    rejected = checked.where(~F.col("valid")).select("request_id", "site_code", "errors")
+    queries = []
+    for name, df in (("scored", scored), ("rejected", rejected)):
+        queries.append(df.writeStream.format("parquet").outputMode("append")
+                       .option("path", f"{out_root}/{name}")
+                       .option("checkpointLocation", f"{out_root}/_checkpoints/{name}")
+                       .trigger(availableNow=True).start())
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.schema("request_id bigint, site_code string, stroke_prediction int, "
+                             "stroke_risk double, risk_tier string").parquet(f"{out_root}/scored")
