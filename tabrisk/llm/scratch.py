@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tabrisk import storage
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    Costly columns are then computed once, lineage is cut, and the rows survive
+    the loss of any executor.
+    """
+    path = storage.new_version(df.sparkSession, "scratch", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
