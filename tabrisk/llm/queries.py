@@ -2,13 +2,44 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm import decontamination, line_quality, mixing, sharding, simhash
+from tabrisk.llm import (decontamination, line_quality, mixing, quality_classifier, sharding, simhash,
+                         token_counts, token_files)
 from tabrisk.sources.tables import read_table
 
 SHARDS = 40
+LEAST_SCORE = 0.3
+
+
+def _tokenizer(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words and unigram tokens every document has."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.tiktoken"), ["doc_id"]) \
+        .select("row.doc_id", "n_words", "n_tokens")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score of every document, and whether training left it out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = quality_classifier.train_classifier(docs, read_table(spark, data_dir, "labels"))
+    return quality_classifier.score_documents(docs, weights, ["doc_id"]).select(
+        "row.doc_id", quality_classifier.held_out(F.col("row.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids as flat files and report them as read back."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_files.read_tokens(token_files.write_tokens(docs, _tokenizer("byte_bpe_50k.json")))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
