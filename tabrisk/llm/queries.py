@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm import (decontamination, line_quality, mixing, quality_classifier, sharding, simhash,
-                         token_counts, token_files)
+from tabrisk.llm import (decontamination, line_quality, mixing, quality_classifier, repeated_passages,
+                         sharding, simhash, token_counts, token_files)
 from tabrisk.sources.tables import read_table
 
 SHARDS = 40
@@ -27,6 +27,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("row.doc_id", "n_words", "n_tokens")
 
 
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier."""
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_passages.remove_repeated(docs, ["doc_id"], with_text=False).select(
+        "row.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned quality score of every document, and whether training left it out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -40,16 +40,18 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def annotate(docs: DataFrame, text: str, keep: list[str], fields: str,
-             function: Callable[[list[bytes | None]], Iterable]) -> DataFrame:
+             function: Callable[..., Iterable], beside: str | None = None) -> DataFrame:
     """Columns computed from each whole text, next to the row's own columns.
 
     ``function`` gets some texts as UTF-8 bytes (None for null) and returns one
     sequence of values for each of ``fields`` (a DDL string).  The result has a
     struct ``row`` of the columns named in ``keep`` and then the new fields, so no
-    name of an input column can clash with them.  Nothing is shuffled.
+    name of an input column can clash with them.  The values of a column ``beside``
+    are given to the function as a second list.  Nothing is shuffled.
     """
     source = docs.select(F.struct(*[column(c).alias(c) for c in keep]).alias("row"),
-                         column(text).cast("string").alias("text"))
+                         column(text).cast("string").alias("text"),
+                         *([] if beside is None else [column(beside).alias("beside")]))
     added = T.StructType.fromDDL(fields)
     schema = T.StructType([source.schema["row"], *added.fields])
 
@@ -60,7 +62,8 @@ def annotate(docs: DataFrame, text: str, keep: list[str], fields: str,
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text").cast(pa.large_binary()).to_pylist()
-                values = [pa.array(v, kind) for v, kind in zip(function(texts), kinds)]
+                more = [] if beside is None else [part.column("beside").to_pylist()]
+                values = [pa.array(v, kind) for v, kind in zip(function(texts, *more), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column("row"), *values],
                                                  ["row", *[f.name for f in added.fields]])
 
