@@ -1,8 +1,8 @@
 """Token ids as flat binary files that training jobs can map into memory.
 
 A part holds the ids of some documents back to back, as little-endian unsigned
-32-bit integers, next to the 64-bit offsets at which the documents start and
-their keys.  A small table lists the parts in key order, so that prefix sums of
+integers of two bytes (four if the vocabulary needs them), next to the 64-bit
+offsets at which the documents start and their keys.  A small table lists the parts in key order, so that prefix sums of
 their lengths give each part's place in the whole sequence of ids.
 """
 
@@ -25,8 +25,16 @@ from tabrisk import storage
 from tabrisk.llm.scratch import saved
 from tabrisk.llm.texts import column, slices
 
-ID, OFFSET = np.dtype("<u4"), np.dtype("<i8")
+OFFSET = np.dtype("<i8")
 _SIGNS = string.punctuation
+# Byte-level vocabularies write a byte without a visible Latin-1 sign as a sign from 256 on.
+_UNSEEN = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if b == 32 or not chr(b).isprintable())}
+
+
+def id_type(size: int) -> np.dtype:
+    """The type of the ids in the files: ``size`` bytes, 2 or 4."""
+    return np.dtype(f"<u{size}")
 
 
 class Encoder:
@@ -41,15 +49,28 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.type = id_type(2 if self.tokenizer.get_vocab_size() <= 2**16 else 4)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[str, bytes | None] = {}
         self.signs: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes()
+        return [array(self.type.char, x.ids).tobytes()
                 for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words with the space before them.  Those that are all letters need no
+        splitting and go straight to the tokenizer's merges."""
+        merge, kind = self.tokenizer.model.tokenize, self.type.char
+        space = chr(_UNSEEN[32])
+        out = {w: array(kind, [t.id for t in merge(space + (
+            w if w.isascii() else w.encode().decode("latin-1").translate(_UNSEEN)))]).tobytes()
+            for w in words if w.isalpha()}
+        others = [w for w in words if w not in out]
+        out.update(zip(others, self._ids([w[:-1] if w[-1] == " " else " " + w for w in others])))
+        return out
+
     def _remember(self, words: set[str]) -> set[str]:
         """Learn the ids of new words; returns what was added to the memory."""
         known, cut = self.known, {}
@@ -65,8 +86,7 @@ class Encoder:
                     continue
                 word = stem
             stems.add(word)
-        stems = list(stems)
-        known.update(zip(stems, self._ids([w[:-1] if w[-1] == " " else " " + w for w in stems])))
+        known.update(self._word_ids(stems))
         new = list({word[len(stem):] for word, stem in cut.items()} - self.signs.keys())
         self.signs.update(zip(new, self._ids(new)))
         for word, stem in cut.items():
@@ -101,7 +121,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str
 
     ``tokenizer_file`` must be readable on every machine.  Files go to a new folder in the
     shared storage; the table that is returned has one row for each part: ``path``,
-    ``first_key``, ``n_docs``, ``n_ids`` and ``base``, the number of ids in all parts before.
+    ``first_key``, ``n_docs``, ``n_ids``, ``id_bytes`` and ``base``, the number of ids in all
+    parts before.
     A task that is repeated writes files of new names, and only those of the attempt that
     Spark accepts are listed.  Null texts are empty; keys are whole numbers, and rows
     without one are left out.
@@ -114,17 +135,17 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, sizes, keys, encoder = None, [0], [], None
-        end = np.array([end_id], ID).tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
                 if encoder is None:
                     encoder = _encoder(tokenizer_file)
+                    end = np.array([end_id], encoder.type).tobytes()
                     store, path = fs.FileSystem.from_uri(f"{folder}/part-{uuid.uuid4().hex}")
                     store.create_dir(path.rpartition("/")[0])
                     out, first = store.open_output_stream(f"{path}.ids"), part.column("key")[0].as_py()
                 for ids in encoder.encode(part.column("text").to_pylist()):
                     out.write(ids + end)
-                    sizes.append((len(ids) + len(end)) // ID.itemsize)
+                    sizes.append((len(ids) + len(end)) // len(end))
                 keys.append(part.column("key").to_numpy())
         if encoder is None:
             return
@@ -135,9 +156,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str
                 side.write(values.astype(OFFSET).tobytes())
         uri = f"{folder}/{path.rpartition('/')[2]}"
         yield pa.RecordBatch.from_pylist([{"path": uri, "first_key": first, "n_docs": len(sizes) - 1,
-                                           "n_ids": int(offsets[-1])}])
+                                           "n_ids": int(offsets[-1]), "id_bytes": len(end)}])
 
-    parts = saved(ordered.mapInArrow(write, "path string, first_key long, n_docs long, n_ids long"),
+    parts = saved(ordered.mapInArrow(write, "path string, first_key long, n_docs long, n_ids long, "
+                                          "id_bytes long"),
                   "token_parts")
     before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
@@ -154,13 +176,13 @@ def open_array(uri: str, kind: np.dtype) -> np.ndarray:
 
 def read_tokens(parts: DataFrame) -> DataFrame:
     """Each document as the files have it: doc_id, ``start`` (ids of all documents before
-    it), ``n_tokens`` (with the end id) and ``ids_crc32`` of the ids' bytes."""
+    it), ``n_tokens`` (with the end id) and ``ids_crc32`` of the ids as 32-bit integers."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
                 ids, offsets, keys = (open_array(f"{part['path']}.{name}", kind) for name, kind in
-                                      (("ids", ID), ("offsets", OFFSET), ("keys", OFFSET)))
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                                      (("ids", id_type(part["id_bytes"])), ("offsets", OFFSET), ("keys", OFFSET)))
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), pa.array(offsets[:-1] + part["base"]), pa.array(np.diff(offsets)),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
