@@ -69,6 +69,12 @@ class OnlineLearner:
         self.lead[at] += slope - (np.sqrt(grown) - np.sqrt(self.squares[at])) / self.rate * now
         self.squares[at] = grown
 
+    def result(self) -> pa.RecordBatch:
+        """The weights that aren't 0, and in any case that of the bias."""
+        weights = self.weights()
+        at = np.append(np.flatnonzero(weights[:_BIAS]), [_BIAS, _REPEATED])
+        return pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
+
 
 def held_out(key: Column) -> Column:
     """True for the fifth of all keys that training must not see."""
@@ -87,23 +93,26 @@ def train_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
     chosen = (labels.where(usable)
               .select(column(key).alias("label_key"), (column(label) > 0).cast("int").alias("label"))
               .orderBy(F.xxhash64("label_key"), "label_key").limit(most_rows))
+    turn = F.xxhash64("label_key")
     rows = (docs.join(F.broadcast(chosen), column(key) == F.col("label_key"))
-            .select(column(text).cast("string").alias("text"), "label",
-                    F.xxhash64("label_key").alias("turn"))
-            .repartition(learners, "turn").sortWithinPartitions("turn", "label", "text"))
+            .select(column(text).cast("string").alias("text"), "label", turn.alias("turn"),
+                    F.pmod(turn, F.lit(learners)).alias("learner"))
+            .repartition("learner").sortWithinPartitions("learner", "turn", "label", "text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, seen = OnlineLearner(), 0
+        now, learner = None, None
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text").cast(pa.large_binary()).to_pylist()
-                for body, quality in zip(texts, part.column("label").to_pylist()):
+                for body, quality, of in zip(texts, part.column("label").to_pylist(),
+                                             part.column("learner").to_pylist()):
+                    if of != now:
+                        if learner is not None:
+                            yield learner.result()
+                        now, learner = of, OnlineLearner()
                     learner.learn(body, quality)
-                    seen += 1
-        if seen:
-            weights = learner.weights()
-            at = np.append(np.flatnonzero(weights[:-2]), [_BIAS, _REPEATED])
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
+        if learner is not None:
+            yield learner.result()
 
     # The result has at most one row for each of the fixed number of weights.
     found = rows.mapInArrow(learn, "at long, weight double").groupBy("at").agg(
