@@ -20,37 +20,19 @@ from pyspark.sql import functions as F
 
 from tabrisk import presets
 
-# Upper bound on the rows of a code lookup gathered into one map value.
-MAX_CODE_ROWS = 100_000
-
-
-def code_map(codes: DataFrame):
-    """The (column_name, level) -> code lookup as one map Column (a scalar
-    subquery), refusing a lookup too large to be a value."""
-    n = codes.count()
-    if n > MAX_CODE_ROWS:
-        raise ValueError(f"code lookup has {n} rows, more than {MAX_CODE_ROWS}")
-    key = F.concat_ws("\u0000", "column_name", "level")
-    return codes.select(F.map_from_entries(F.collect_list(F.struct(key, F.col("code"))))).scalar()
+def with_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Adds the fixed code of each text column as ``<column>_code``; an unlisted level or null has none."""
+    for c in cols:
+        one = codes.where(F.col("column_name") == c).groupBy(F.col("level").alias("_level")).agg(
+            F.min("code").cast("int").alias(f"{c}_code"))
+        df = df.join(one, F.col(c) == F.col("_level"), "left").drop("_level")
+    return df
 
 
 def map_categories(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each text column by its fixed code; unlisted or null gives null."""
-    lookup = code_map(codes)
-    return df.withColumns({
-        c: F.try_element_at(lookup, F.concat_ws("\u0000", F.lit(c), F.col(c))).cast("int")
-        for c in cols})
-
-
-def unknown_level(df: DataFrame, codes: DataFrame, cols: Sequence[str]):
-    """Column: true when any of ``cols`` holds a non-null value not in ``codes``."""
-    lookup = code_map(codes)
-    conds = [F.col(c).isNotNull() & F.try_element_at(lookup, F.concat_ws("\u0000", F.lit(c), F.col(c))).isNull()
-             for c in cols]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    return with_codes(df, codes, cols).select(*[
+        F.col(f"{c}_code").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -102,7 +84,7 @@ def index_stages(cols: Sequence[str]) -> list:
     vec = [f"{c}_vec" for c in cols]
     return [StringIndexer(inputCols=list(cols), outputCols=idx, handleInvalid="keep",
                           stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep")]
+            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True)]
 
 
 def training_feature_stages(spec: presets.FeatureSpec = presets.STROKE,

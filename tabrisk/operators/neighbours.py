@@ -1,172 +1,133 @@
-"""Exact k-nearest neighbours under a Minkowski power distance, without a
-cross join.
-
-Points are placed on a grid whose cell width W doubles level by level.  At a
-level, each unresolved query is paired only with points in its own and the
-adjacent cells (an equi-join on hashed cell keys), which covers every point
-closer than W in every coordinate, hence every point at distance below W^p.
-A query is resolved when its k-th best candidate is strictly closer than W^p,
-since any point not yet paired is at least that far.  Unresolved queries move
-on to the next, coarser level; the last level covers the whole space.
-
-A coordinate whose values are spaced at least W apart (a coded category) is
-matched exactly instead of by adjacent cells, so only coordinates finer than
-the cell width multiply the cells a query looks at.  Work per query is
-bounded by the points near it, not by the table, and the first level is
-chosen from the row count so dense regions start with small cells.
+"""Exact k-nearest neighbours under a Minkowski power distance.
+
+Points are put in order of their coordinates and cut into blocks of bounded size,
+each with a bounding box.  A search in its own block gives every query an upper
+bound for its k-th distance; then only blocks are visited whose box is within the
+bound of some query.  Every task compares one pair of blocks, so no key or
+region of space is too crowded for one, and no block that could hold a neighbour
+is left out.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk import storage
 
-# Coordinates with at most this many distinct values are treated as coded levels.
-MAX_LEVELS = 64
+BLOCK_ROWS = 1000
 ROUND_DIGITS = 9
 
 
 @dataclass(frozen=True)
-class Axis:
-    name: str
-    low: float
-    span: float
-    gap: float  # smallest distance between distinct values; 0 for continuous
-
-
-def axes_of(points: DataFrame, cols: Sequence[str]) -> list[Axis]:
-    """Range and value spacing of each coordinate, from one aggregate; the
-    distinct values of low-cardinality coordinates (at most MAX_LEVELS each)
-    are the only values that reach the driver."""
-    agg = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
-                     *[F.approx_count_distinct(c).alias(f"nd{i}") for i, c in enumerate(cols)]).first()
-    coded = [c for i, c in enumerate(cols) if agg[f"nd{i}"] is not None and agg[f"nd{i}"] <= MAX_LEVELS]
-    levels = {}
-    if coded:
-        sets = points.agg(*[F.collect_set(c).alias(c) for c in coded]).first()
-        for c in coded:
-            vals = sorted(v for v in sets[c] if v is not None)
-            if len(vals) <= MAX_LEVELS:
-                levels[c] = min((b - a for a, b in zip(vals, vals[1:])), default=math.inf)
-    out = []
-    for i, c in enumerate(cols):
-        lo, hi = agg[f"lo{i}"], agg[f"hi{i}"]
-        lo = 0.0 if lo is None else float(lo)
-        hi = lo if hi is None else float(hi)
-        out.append(Axis(c, lo, hi - lo, float(levels.get(c, 0.0))))
-    return out
-
-
-def _widths(n: int, axes: list[Axis]) -> list[float]:
-    """Cell widths from fine to coarse; the last one covers every axis."""
-    widest = max((a.span for a in axes), default=0.0)
-    if widest <= 0:
-        return [1.0]
-    fine = [a for a in axes if a.gap == 0.0] or axes
-    per_axis = max(2.0, n ** (1.0 / max(1, len(fine))))
-    w = widest / 2 ** math.ceil(math.log2(per_axis) + 1)
-    out = []
-    while w < widest:
-        out.append(w)
-        w *= 2
-    # between the last width and the full span, one intermediate step
-    if out and out[-1] * 1.5 < widest:
-        out.append(out[-1] * 1.5)
-    out.append(widest * (1 + 1e-9) + 1e-12)
-    return out
-
-
-def _cell(a: Axis, w: float) -> Column:
-    if w > a.span:
-        return F.lit(0).cast("long")
-    return F.floor((F.col(a.name) - F.lit(a.low)) / F.lit(w)).cast("long")
-
-
-def distance(cols: Sequence[str], p: float, left: str = "q_", right: str = "c_") -> Column:
-    """Sum over coordinates of |q - c|^p, rounded to 9 decimals."""
-    terms = []
-    for c in cols:
-        d = F.abs(F.col(f"{left}{c}") - F.col(f"{right}{c}"))
-        terms.append(d * d if p == 2 else (d if p == 1 else F.pow(d, F.lit(float(p)))))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return F.round(total, ROUND_DIGITS)
-
-
-def nearest_neighbours(queries: DataFrame, points: DataFrame, key: str, cols: Sequence[str],
-                       k: int, p: float,
-                       allow: Callable[[], Column] | None = None,
-                       carry: Sequence[str] = ()) -> DataFrame:
-    """The k nearest points of every query, ties by smaller key.
-
-    ``queries`` and ``points`` both hold ``key`` and ``cols``; ``carry`` names
-    extra point columns to bring along (as ``c_<name>``) and extra query
-    columns available to ``allow`` (as ``q_<name>``).  ``allow`` is a filter
-    over candidate pairs, e.g. excluding the query itself; columns are
-    ``q_<key>``, ``c_<key>``, ``q_<col>``, ``c_<col>``.
-
-    Returns (q_<key>, c_<key>, distance, neighbour_rank) for ranks 1..k.
-    """
+class Blocks:
+    """Blocks of points: a table of (block, members) and each block's box."""
+
+    table: DataFrame
+    low: np.ndarray
+    high: np.ndarray
+
+
+def cut_blocks(points: DataFrame, key: str, cols: Sequence[str], label: str,
+               order: Sequence[str] = (), apart: str | None = None) -> Blocks:
+    """Cut points into blocks that are compact in space.
+
+    ``order`` names the coordinates by which points are sorted first; those with few
+    values, which lie far apart, make the tightest boxes.  Two points with the same value
+    of ``apart`` (``key`` by default) are never neighbours.  Keys, ``label`` and ``apart`` are
+    whole numbers.  Two numbers for each block and coordinate reach the driver."""
     spark = points.sparkSession
-    axes = axes_of(points, cols)
-    n = points.count()
-    extra_q = [c for c in carry if c in queries.columns]
-    extra_c = [c for c in carry if c in points.columns]
-    q0 = queries.select(F.col(key).alias(f"q_{key}"), *[F.col(c).alias(f"q_{c}") for c in cols],
-                        *[F.col(c).alias(f"q_{c}") for c in extra_q])
-    pts = points.select(F.col(key).alias(f"c_{key}"), *[F.col(c).alias(f"c_{c}") for c in cols],
-                        *[F.col(c).alias(f"c_{c}") for c in extra_c])
-    pending = storage.checkpointed(q0)
-    found: list[DataFrame] = []
-    widths = _widths(n, axes)
-    for level, w in enumerate(widths):
-        last = level == len(widths) - 1
-        # axes finer than the cell width look at adjacent cells too
-        moving = [a for a in axes if a.span >= w and a.gap < w]
-        offsets = list(itertools.product((-1, 0, 1), repeat=len(moving)))
-        q_cells = {a.name: _cell(Axis(f"q_{a.name}", a.low, a.span, a.gap), w) for a in axes}
-        c_cells = [_cell(Axis(f"c_{a.name}", a.low, a.span, a.gap), w) for a in axes]
-        offs = F.array(*[F.struct(*[F.lit(o[i]).alias(f"o{i}") for i in range(len(moving))]
-                                  or [F.lit(0).alias("o")]) for o in offsets])
-        exploded = pending.withColumn("_off", F.explode(offs))
-        key_parts = []
-        for a in axes:
-            if a in moving:
-                key_parts.append(q_cells[a.name] + F.col("_off").getField(f"o{moving.index(a)}"))
-            else:
-                key_parts.append(q_cells[a.name])
-        qk = exploded.withColumn("_cell", F.xxhash64(*key_parts)).drop("_off")
-        ck = pts.withColumn("_cell", F.xxhash64(*c_cells))
-        pairs = qk.join(ck, on="_cell", how="inner").drop("_cell")
-        if allow is not None:
-            pairs = pairs.where(allow())
-        pairs = pairs.withColumn("distance", distance(cols, p))
-        w_rank = Window.partitionBy(f"q_{key}").orderBy("distance", f"c_{key}")
-        best = (pairs.select(f"q_{key}", f"c_{key}", "distance", *[f"c_{c}" for c in extra_c])
-                .withColumn("neighbour_rank", F.row_number().over(w_rank))
-                .where(F.col("neighbour_rank") <= k))
-        best = storage.checkpointed(best)
-        if last:
-            found.append(best)
-            break
-        bound = round(w ** p, ROUND_DIGITS)
-        stats = best.groupBy(f"q_{key}").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.max("distance").alias("_kth"))
-        done = stats.where((F.col("_n") >= k) & (F.col("_kth") < F.lit(bound))).select(f"q_{key}")
-        found.append(best.join(done, on=f"q_{key}", how="left_semi"))
-        pending = storage.checkpointed(pending.join(done, on=f"q_{key}", how="left_anti"))
-        if pending.isEmpty():
-            break
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = points.select(F.col(key).cast("long").alias("key"), F.col(label).cast("long").alias("label"),
+                         F.col(apart or key).cast("long").alias("apart"),
+                         F.array(*[F.col(c).cast("double") for c in cols]).alias("at"),
+                         F.struct(*order, *[c for c in cols if c not in order]).alias("place"))
+    parts = max(1, math.ceil(points.count() / BLOCK_ROWS))
+    placed = (rows.repartitionByRange(parts, "place", "key").drop("place")
+              .withColumn("block", F.spark_partition_id()))
+    path = storage.new_version(spark, "neighbour_blocks")
+    (placed.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("key", "label", "apart", "at")))
+                                 .alias("members")).write.parquet(path))
+    table = spark.read.parquet(path)
+    numbered = table.select("block", F.posexplode(F.lit(list(range(len(cols))))).alias("i", "_"), "members")
+    boxes = numbered.select(
+        "block", "i", F.array_min(F.transform("members", lambda m: F.get(m["at"], F.col("i")))).alias("low"),
+        F.array_max(F.transform("members", lambda m: F.get(m["at"], F.col("i")))).alias("high")).collect()
+    low = np.full((parts, len(cols)), np.inf)
+    high = np.full((parts, len(cols)), np.inf)
+    for r in boxes:
+        low[r["block"], r["i"]], high[r["block"], r["i"]] = r["low"], r["high"]
+    return Blocks(table, low, high)
+
+
+def _unpack(members: pa.Array) -> tuple[np.ndarray, ...]:
+    """Keys, labels, ``apart`` values and coordinates of one block."""
+    key, label, apart, at = members.flatten()
+    return key.to_numpy(), label.to_numpy(), apart.to_numpy(), at.flatten().to_numpy().reshape(len(key), -1)
+
+
+def _power(gap: np.ndarray, p: float) -> np.ndarray:
+    return gap if p == 1 else gap * gap if p == 2 else gap**p
+
+
+def _distances(a: tuple, b: tuple, p: float) -> np.ndarray:
+    """Distances of two blocks' points, infinite for those that must not be neighbours."""
+    total = np.zeros((len(a[0]), len(b[0])))
+    for x, y in zip(a[3].T, b[3].T):
+        total += _power(np.abs(x[:, None] - y), p)
+    total = total.round(ROUND_DIGITS)
+    total[a[2][:, None] == b[2]] = np.inf
+    return total
+
+
+def nearest_neighbours(blocks: Blocks, k: int, p: float) -> DataFrame:
+    """The k nearest points of every point, ties by smaller key.
+
+    The distance is the sum of |q - c|^p over the coordinates, rounded to nine decimals.
+    Returns (q_key, c_key, c_label, distance, neighbour_rank), ranks from 1."""
+    low, high = blocks.low, blocks.high
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, members in zip(batch.column("block").to_pylist(), batch.column("members")):
+                own = _unpack(members.values)
+                inside = _distances(own, own, p)
+                most = np.partition(inside, k - 1, axis=1)[:, k - 1] if len(inside) >= k \
+                    else np.full(len(inside), np.inf)
+                for target in np.flatnonzero(np.isfinite(low[:, 0])):
+                    outside = np.maximum(np.maximum(low[target] - own[3], own[3] - high[target]), 0)
+                    near = _power(outside, p).sum(1) <= most + 10.0**-ROUND_DIGITS
+                    if near.any():
+                        yield pa.RecordBatch.from_pylist([{
+                            "source": source, "target": int(target),
+                            "most": np.where(near, most, -1.0).tolist()}])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for most, a, b in zip(*(batch.column(c) for c in ("most", "a", "b"))):
+                most, a, b = most.values.to_numpy(), _unpack(a.values), _unpack(b.values)
+                asked = np.flatnonzero(most >= 0)
+                found = _distances(tuple(x[asked] for x in a), b, p)
+                i, j = np.nonzero((found <= most[asked, None]) & np.isfinite(found))
+                order = np.lexsort((b[0][j], found[i, j], i))
+                i, j = i[order], j[order]
+                best = np.arange(len(i)) - np.searchsorted(i, i) < k
+                i, j = i[best], j[best]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a[0][asked[i]]), pa.array(b[0][j]), pa.array(b[1][j]), pa.array(found[i, j])],
+                    ["q_key", "c_key", "c_label", "distance"])
+
+    visits = blocks.table.repartition("block").mapInArrow(bound, "source long, target long, most array<double>")
+    one = blocks.table.select(F.col("block").alias("source"), F.col("members").alias("a"))
+    other = blocks.table.select(F.col("block").alias("target"), F.col("members").alias("b"))
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    pairs = visits.join(one, "source").join(other, "target").repartition(4 * cores, "source", "target")
+    found = pairs.select("most", "a", "b").mapInArrow(
+        compare, "q_key long, c_key long, c_label long, distance double")
+    ranked = Window.partitionBy("q_key").orderBy("distance", "c_key")
+    return found.withColumn("neighbour_rank", F.row_number().over(ranked)).where(F.col("neighbour_rank") <= k)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions import bucket, poisson_draws, unit_uniform
@@ -70,15 +70,36 @@ def random_split(df: DataFrame, key: str, test_weight: float = 0.2, seed: int =
     return df.withColumn("split", F.when(u < test_weight, F.lit("test")).otherwise(F.lit("train")))
 
 
+def _value_at(df: DataFrame, value: Column, position: int) -> tuple[int, int]:
+    """The value at a 0-based position of a column's order, and how many rows with that value
+    come before it.  The column has at most 65,536 values, whose counts reach the driver."""
+    for found, n in sorted(df.groupBy(value.alias("value")).count().collect()):
+        if position < n:
+            return found, position
+        position -= n
+    raise IndexError("position beyond the last row")
+
+
 def exact_split(df: DataFrame, key: str, test_size: float = 0.25, seed: int = 0) -> DataFrame:
-    """Adds ``split`` with exactly ceil(test_size * n) test rows: the rows
-    first in the order of (hash of key, key).  The position comes from a
-    distributed rank, so no task sees the whole table."""
-    n = df.count()
-    n_test = math.ceil(test_size * n - 1e-9)
-    ranked = dense_rank_order(df, [], [bucket(salt_for("exact_split", seed), key), F.col(key)])
-    return ranked.withColumn("split", F.when(F.col("_pos") < n_test, F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("_pos")
+    """Adds ``split`` with exactly ceil(test_size * n) test rows: the rows first in the
+    order of (hash of key, key), keys being unique.
+
+    Counting rows by the upper, then the lower half of the hash finds the last test row,
+    so that the table is neither sorted nor shuffled."""
+    n_test = math.ceil(test_size * df.count() - 1e-9)
+    if n_test == 0:
+        return df.withColumn("split", F.lit("train"))
+    mixed = bucket(salt_for("exact_split", seed), key)
+    rows = df.select(F.shiftright(mixed, 16).alias("upper"), mixed.bitwiseAND(0xFFFF).alias("lower"),
+                     F.col(key).alias("key"))
+    upper, left = _value_at(rows, F.col("upper"), n_test - 1)
+    rows = rows.where(F.col("upper") == upper)
+    lower, left = _value_at(rows, F.col("lower"), left)
+    last = rows.where(F.col("lower") == lower).orderBy("key").limit(left + 1).collect()[-1]["key"]
+    cut = upper * 2**16 + lower
+    return (df.withColumn("_hash", mixed)
+            .withColumn("split", F.when((F.col("_hash") < cut) | ((F.col("_hash") == cut) & (F.col(key) <= last)),
+                                        "test").otherwise("train")).drop("_hash"))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 10) -> DataFrame:
@@ -102,8 +123,8 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 10) -> DataFr
 def balanced_weights(df: DataFrame, label: str, weight: str = "weight") -> DataFrame:
     """Row weight n / (classes * rows of the row's class): each present class
     carries total weight n / classes."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    n = counts.select(F.sum("_nc")).scalar()
-    c = counts.select(F.count(F.lit(1))).scalar()
-    return df.join(counts, on=label, how="inner").withColumn(
-        weight, n / (c * F.col("_nc"))).drop("_nc")
+    counts = dict(df.groupBy(label).count().collect())
+    total = sum(counts.values())
+    per_class = F.create_map(*[F.lit(x) for cls, n in counts.items() if cls is not None
+                               for x in (cls, total / (len(counts) * n))])
+    return df.where(F.col(label).isNotNull()).withColumn(weight, F.element_at(per_class, F.col(label)))

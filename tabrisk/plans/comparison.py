@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabrisk import presets
+from tabrisk import presets, storage
 from tabrisk.functions import bucket, positive_probability, unit_uniform
 from tabrisk.models.fourier import RandomFourierFeatures
 from tabrisk.operators import neighbours, sampling
@@ -21,6 +21,8 @@ from tabrisk.operators.ranking import dense_rank_order
 from tabrisk.plans.patient_reports import minmax_scale_features
 
 PREDICTORS = list(presets.ORDINAL_PREDICTORS)
+# Predictors with few values, which lie far apart after scaling.
+CODED = [c for c in PREDICTORS if c not in ("age", "avg_glucose_level", "bmi")]
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def _vectors(df: DataFrame) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    split = sampling.exact_split(prepared(spark, data_dir), "id", 0.25, 0)
-    data = _vectors(split).persist()
+    split = sampling.exact_split(minmax_scale_features(spark, data_dir), "id", 0.25, 0)
+    data = storage.checkpointed(_vectors(split.na.drop("any", subset=PREDICTORS)))
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
@@ -95,18 +97,17 @@ def fit_rbf_svm(spark: SparkSession, data_dir: str, C: float = 1.0, components:
     return scored.select("id", "stroke", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
 
 
-def _votes(nb: DataFrame, k: int) -> DataFrame:
-    return nb.where(F.col("neighbour_rank") <= k).groupBy("q_id").agg(
-        F.count_if(F.col("c_stroke") == 1).cast("int").alias("positive_votes"))
+def _votes(nb: DataFrame) -> DataFrame:
+    return nb.groupBy(F.col("q_key").alias("id")).agg(
+        F.count_if(F.col("c_label") == 1).cast("int").alias("positive_votes"))
 
 
 def knn_classify_patients(spark: SparkSession, data_dir: str, k: int = 5, p: int = 2) -> DataFrame:
     """Majority vote of each patient's k nearest other patients."""
     data = prepared(spark, data_dir)
-    nb = neighbours.nearest_neighbours(data, data, "id", PREDICTORS, k, p,
-                                       allow=lambda: F.col("q_id") != F.col("c_id"), carry=["stroke"])
-    votes = _votes(nb, k)
-    return (data.select("id", "stroke").join(votes.withColumnRenamed("q_id", "id"), on="id", how="left")
+    blocks = neighbours.cut_blocks(data, "id", PREDICTORS, "stroke", CODED)
+    votes = _votes(neighbours.nearest_neighbours(blocks, k, p))
+    return (data.select("id", "stroke").join(votes, on="id", how="left")
             .withColumn("positive_votes", F.coalesce("positive_votes", F.lit(0)))
             .withColumn("prediction", (F.col("positive_votes") > k / 2).cast("int")))
 
@@ -115,30 +116,26 @@ def _knn_grid(data: DataFrame, ks=range(3, 20, 2), ps=(1, 2, 3, 4)) -> DataFrame
     """Mean fold accuracy of every (k, p): each fold predicted from the other
     nine.  One neighbour search per p with the largest k; smaller k reuse its
     first neighbours."""
-    folds = sampling.stratified_folds(data, "id", "stroke", 10)
-    kmax = max(ks)
-    parts = []
+    folds = sampling.stratified_folds(data, "id", "stroke", 10).select("id", "stroke", "fold", *PREDICTORS)
+    folds = storage.checkpointed(folds)
+    blocks = neighbours.cut_blocks(folds, "id", PREDICTORS, "stroke", CODED, apart="fold")
+    checked = None
     for p in ps:
-        nb = neighbours.nearest_neighbours(
-            folds, folds, "id", PREDICTORS, kmax, p,
-            allow=lambda: F.col("q_fold") != F.col("c_fold"), carry=["stroke", "fold"])
-        w = Window.partitionBy("q_id").orderBy("neighbour_rank")
-        cum = nb.withColumn("_votes", F.sum((F.col("c_stroke") == 1).cast("int")).over(w))
-        at_k = cum.where(F.col("neighbour_rank").isin(*ks)).select(
-            "q_id", F.col("neighbour_rank").alias("k"), "_votes", F.lit(p).alias("p"))
-        parts.append(at_k)
-    allp = parts[0]
-    for x in parts[1:]:
-        allp = allp.unionByName(x)
-    checked = allp.join(folds.select(F.col("id").alias("q_id"), "stroke", "fold"), on="q_id")
-    correct = ((F.col("_votes") > F.col("k") / 2).cast("int") == F.col("stroke")).cast("double")
-    per_fold = checked.groupBy("k", "p", "fold").agg(F.avg(correct).alias("acc"))
-    grid = per_fold.groupBy("k", "p").agg(F.avg("acc").alias("mean_accuracy"))
-    best = grid.select(F.min_by(F.struct("k", "p"),
-                                F.struct(-F.col("mean_accuracy"), F.col("k"), F.col("p")))).scalar()
-    return grid.select(F.col("k").cast("int").alias("k"), F.col("p").cast("int").alias("p"),
-                       "mean_accuracy",
-                       ((F.col("k") == best.getField("k")) & (F.col("p") == best.getField("p"))).alias("best"))
+        nb = neighbours.nearest_neighbours(blocks, max(ks), p)
+        votes = nb.groupBy("q_key").agg(*[
+            F.count_if((F.col("neighbour_rank") <= k) & (F.col("c_label") == 1)).alias(f"k{k}") for k in ks])
+        at_k = votes.select(F.col("q_key").alias("id"), F.lit(p).alias("p"), F.explode(F.array(*[
+            F.struct(F.lit(k).alias("k"), (F.col(f"k{k}") > k / 2).cast("int").alias("prediction"))
+            for k in ks])).alias("at")).select("id", "p", "at.*")
+        checked = at_k if checked is None else checked.unionByName(at_k)
+    correct = (F.col("prediction") == F.col("stroke")).cast("double")
+    per_fold = (checked.join(folds.select("id", "stroke", "fold"), on="id")
+                .groupBy("k", "p", "fold").agg(F.avg(correct).alias("acc")))
+    # 36 rows, computed once: the best one is looked up in them.
+    grid = storage.checkpointed(per_fold.groupBy("k", "p").agg(F.avg("acc").alias("mean_accuracy")))
+    best = grid.orderBy(F.desc("mean_accuracy"), "k", "p").first()
+    return grid.select(F.col("k").cast("int").alias("k"), F.col("p").cast("int").alias("p"), "mean_accuracy",
+                       ((F.col("k") == best["k"]) & (F.col("p") == best["p"])).alias("best"))
 
 
 def tune_knn_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +147,17 @@ def refit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour model tuned on the training quarter split, refitted on
     all complete patients and scored on those same rows (each row is its own
     neighbour), reported as a training score."""
-    data = prepared(spark, data_dir)
-    train = sampling.exact_split(data, "id", 0.25, 0).where(F.col("split") == "train").drop("split")
+    split = storage.checkpointed(sampling.exact_split(minmax_scale_features(spark, data_dir), "id", 0.25, 0))
+    data = split.na.drop("any", subset=PREDICTORS)
+    train = data.where(F.col("split") == "train").drop("split")
     best = _knn_grid(train).where("best").first()
     k, p = int(best["k"]), int(best["p"])
-    nb = neighbours.nearest_neighbours(data, data, "id", PREDICTORS, k, p, carry=["stroke"])
-    votes = _votes(nb, k)
-    pred = data.select("id", "stroke").join(votes.withColumnRenamed("q_id", "id"), on="id", how="left")
-    pred = pred.withColumn("prediction", (F.coalesce("positive_votes", F.lit(0)) > k / 2).cast("int"))
+    # Every patient is its own nearest neighbour: k - 1 others and itself vote.
+    blocks = neighbours.cut_blocks(data, "id", PREDICTORS, "stroke", CODED)
+    others = _votes(neighbours.nearest_neighbours(blocks, k - 1, p))
+    pred = data.select("id", "stroke").join(others, on="id", how="left").withColumn(
+        "positive_votes", F.coalesce("positive_votes", F.lit(0)) + F.col("stroke"))
+    pred = pred.withColumn("prediction", (F.col("positive_votes") > k / 2).cast("int"))
     tp = F.count_if((F.col("stroke") == 1) & (F.col("prediction") == 1))
     pos = F.count_if(F.col("stroke") == 1)
     return pred.agg(F.count(F.lit(1)).alias("rows"),
@@ -177,8 +177,9 @@ def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     n_min = stats["positives"] if stats["minority_label"] == 1 else stats["negatives"]
     n_maj = stats["negatives"] + stats["positives"] - n_min
     synth = n_maj - n_min
-    nb = neighbours.nearest_neighbours(minority, minority, "id", PREDICTORS, k, 2,
-                                       allow=lambda: F.col("q_id") != F.col("c_id"))
+    blocks = neighbours.cut_blocks(minority, "id", PREDICTORS, "stroke", CODED)
+    nb = neighbours.nearest_neighbours(blocks, k, 2).select(
+        F.col("q_key").alias("q_id"), F.col("c_key").alias("c_id"), "neighbour_rank")
     found = nb.groupBy("q_id").agg(F.count(F.lit(1)).alias("_found"))
     order = dense_rank_order(minority.select("id"), [], [bucket(f"smote:{seed}", "id"), F.col("id")])
     per, extra = divmod(synth, n_min)

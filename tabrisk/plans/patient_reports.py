@@ -119,6 +119,8 @@ def audit_checks(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per distinct patient row with ``copies`` and a boolean per check."""
     per_id = raw.groupBy("id").agg(F.count(F.lit(1)).alias("copies"),
                                    *[F.first(c).alias(c) for c in raw.columns if c != "id"])
+    per_id = features.with_codes(per_id, codes, presets.CATEGORICAL)
+    unlisted = F.array(*[F.col(c).isNotNull() & F.col(f"{c}_code").isNull() for c in presets.CATEGORICAL])
     text = F.col("bmi")
     trimmed = strip_space(text)
     value = parse_decimal(text)
@@ -131,7 +133,7 @@ def audit_checks(raw: DataFrame, codes: DataFrame) -> DataFrame:
         "bmi_unreadable": text.isNotNull() & (trimmed != "") & (trimmed != "N/A")
         & ~is_decimal_text(trimmed),
         "bmi_negative": value < 0,
-        "unknown_level": features.unknown_level(per_id, codes, presets.CATEGORICAL),
+        "unknown_level": F.array_contains(unlisted, True),
         "age_out_of_range": (F.col("age") < 0) | (F.col("age") > 120),
         "glucose_negative": F.col("avg_glucose_level") < 0,
         "flag_not_binary": ~F.col("hypertension").isin(0, 1) | ~F.col("heart_disease").isin(0, 1)
@@ -152,7 +154,7 @@ def audit_patient_export(spark: SparkSession, data_dir: str,
     quarantine = (checked.withColumn("failed_checks", failed)
                   .where(F.size("failed_checks") > 0)
                   .select(*raw.columns, (F.col("copies") - 1).alias("extra_copies"), "failed_checks"))
-    quarantine.write.mode("overwrite").parquet(quarantine_path or storage.new_version(spark, "patient_quarantine"))
+    quarantine.write.parquet(quarantine_path or storage.new_version(spark, "patient_quarantine"))
     counts = checked.agg(
         F.sum(F.col("copies") - 1).alias("repeated_row"),
         *[F.sum(F.when(F.col(f"_{k}"), F.col("copies")).otherwise(0)).alias(k)
@@ -240,10 +242,10 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_patient_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """The patient export written as one header CSV (repeats included, bmi
+    """The patient export written as a header CSV folder (repeats included, bmi
     text as given) and read back with the fixed schema."""
     path = csv_path or storage.new_version(spark, "patient_csv")
-    patient_io.write_patient_csv(read_table(spark, data_dir, "patients").coalesce(1), path)
+    patient_io.write_patient_csv(read_table(spark, data_dir, "patients"), path)
     return patient_io.read_patient_csv(spark, path)
 
 
@@ -252,7 +254,7 @@ def load_table_with_fallback(spark: SparkSession, data_dir: str,
     """Read the scoring table from Parquet, or from the CSV export without its
     id when the Parquet path is missing."""
     csv_path = storage.new_version(spark, "patient_csv")
-    patient_io.write_patient_csv(read_table(spark, data_dir, "patients").coalesce(1), csv_path)
+    patient_io.write_patient_csv(read_table(spark, data_dir, "patients"), csv_path)
     missing = parquet_path or storage.new_version(spark, "missing_scoring_table")
     return patient_io.read_parquet_or_csv(spark, missing, csv_path)
 
