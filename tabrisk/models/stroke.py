@@ -110,7 +110,7 @@ def importance_by_source(spark: SparkSession, model: PipelineModel, sample: Data
 def save_model(spark: SparkSession, model: PipelineModel, key: str) -> str:
     """Save to a fresh version folder and register it as the newest model."""
     path = storage.new_version(spark, "models", MODEL_KIND)
-    model.write().overwrite().save(path)
+    model.save(path)
     storage.register(spark, MODEL_KIND, key, path)
     return path
 

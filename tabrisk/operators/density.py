@@ -46,7 +46,8 @@ def density_by_class(df: DataFrame, cols: Sequence[str], label: str, grid: int =
             F.sequence(F.lit(0), F.lit(grid - 1)),
             lambda j: F.col("_lo") + j * (F.col("_hi") - F.col("_lo")) / (grid - 1)))
         .alias("grid_index", "x"))
-    kernel = points.join(values, on=["column_name", label], how="inner")
+    # The grid has a fixed number of points for each column and class; the values grow.
+    kernel = values.join(F.broadcast(points), on=["column_name", label], how="inner")
     z = (F.col("x") - F.col("value")) / F.col("_h")
     contrib = F.col("_m") * F.exp(-0.5 * z * z) * _INV_SQRT_2PI / (F.col("_n") * F.col("_h"))
     return (kernel.groupBy("column_name", label, "grid_index", "x")

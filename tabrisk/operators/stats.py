@@ -1,7 +1,7 @@
 """Significance tests from grouped moments: Pearson's chi-square of
 independence and Welch's t.  Statistics are aggregated by Spark; p-values come
-from the regularized incomplete gamma and beta functions, applied by a pandas
-UDF to the few result rows."""
+from a finite sum and a numeric integral, applied by a pandas UDF to the few
+result rows."""
 
 from __future__ import annotations
 
@@ -13,92 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
+def chi2_upper_tail(statistic: float, dof: int) -> float:
+    """P(X >= statistic) for chi-square X with a whole number of degrees of freedom.
 
-
-def _gammainc_upper(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x): series below a + 1,
-    Lentz's continued fraction above."""
-    if x <= 0:
-        return 1.0
-    lg = math.lgamma(a)
-    if x < a + 1:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10_000):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - lg))
-    b = x + 1 - a
-    c = 1 / _TINY
-    d = 1 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - lg) * h
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return h
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
+    With y = statistic / 2 it is a finite sum of exp(-y) y^j / gamma(j + 1): over whole j
+    below dof / 2 when dof is even, over halves, plus erfc(sqrt(y)), when it is odd."""
+    y = statistic / 2
+    if y <= 0:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1 - front * _betacf(b, a, 1 - x) / b
+    j = np.arange(dof % 2 / 2, dof / 2 - 0.25)
+    terms = [math.exp(x * math.log(y) - y - math.lgamma(x + 1)) for x in j]
+    return math.fsum(terms) + (math.erfc(math.sqrt(y)) if dof % 2 else 0.0)
 
 
-def chi2_upper_tail(statistic: float, dof: float) -> float:
-    return _gammainc_upper(dof / 2.0, statistic / 2.0)
+def t_two_sided(statistic: float, dof: float) -> float:
+    """P(|T| >= |statistic|) for Student's t: the density's area beyond the statistic over
+    its area beyond 0, both by the trapezoid rule at points s = exp(pi/2 sinh(u))."""
+    u = np.linspace(-4.5, 4.5, 721)
+    s = np.exp(np.pi / 2 * np.sinh(u))
 
+    def area(start: float) -> float:
+        return float(np.sum(np.exp(-(dof + 1) / 2 * np.log1p((start + s) ** 2 / dof)) * s * np.cosh(u)))
 
-def t_two_sided(statistic: float, dof: float) -> float:
-    return _betainc(dof / 2.0, 0.5, dof / (dof + statistic * statistic))
+    return area(abs(statistic)) / area(0.0)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -108,7 +45,7 @@ def _p_value(test: pd.Series, statistic: pd.Series, dof: pd.Series) -> pd.Series
         if s is None or d is None or np.isnan(s) or np.isnan(d) or d <= 0:
             out.append(None)
         elif t == "chi_square":
-            out.append(chi2_upper_tail(float(s), float(d)))
+            out.append(chi2_upper_tail(float(s), int(d)))
         else:
             out.append(t_two_sided(float(s), float(d)))
     return pd.Series(out, dtype="float64")

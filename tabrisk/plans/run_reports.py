@@ -66,7 +66,7 @@ def _run_quality(preds: DataFrame) -> DataFrame:
                            (F.col("correct") / F.col("scored_rows")).alias("accuracy"),
                            m1["recall"].alias("recall_stroke"))
     auc = metrics.roc_auc(preds, RUN).select(*RUN, "auc")
-    return quality.join(auc, on=RUN, how="full")
+    return quality.join(auc, on=RUN, how="left")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +169,10 @@ def ensemble_risk_average(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predictions(spark, data_dir).where(F.col("risk").isNotNull())
     joined = preds.join(runs, on=RUN, how="inner")
     out = joined.groupBy("experiment_id", "patient_id").agg(
-        F.count("risk").alias("runs"), F.avg("risk").alias("mean_risk"),
-        F.max("stroke").alias("stroke"))
+        F.array_sort(F.collect_list("risk")).alias("risks"), F.max("stroke").alias("stroke"))
+    # A patient has one risk a run; adding them in sorted order gives the same mean every time.
+    total = F.aggregate("risks", F.lit(0.0), lambda a, b: a + b)
+    out = out.withColumn("runs", F.size("risks").cast("long")).withColumn("mean_risk", total / F.col("runs"))
     return out.select("experiment_id", "patient_id", "runs", "mean_risk",
                       (F.col("mean_risk") > 0.5).cast("int").alias("prediction"), "stroke")
 
@@ -226,13 +228,16 @@ PREDICTION_CSV_SCHEMA = "run_id bigint, stroke int, prediction double, risk doub
 def write_prediction_csv(spark: SparkSession, data_dir: str,
                          out_path: str | None = None) -> DataFrame:
     """Label, prediction and scalar risk of every exported row, repeats
-    included, written as a header CSV folder and read back."""
+    included, written as a header CSV folder, registered as the newest in place of
+    any earlier one, and read back."""
     raw = read_table(spark, data_dir, "run_predictions")
     rows = raw.select("run_id", "stroke", "prediction",
                       positive_probability("probability").alias("risk"))
     path = out_path or storage.new_version(spark, "prediction_csv")
     sinks.write_csv(rows, path)
-    return sinks.read_csv(spark, path, PREDICTION_CSV_SCHEMA)
+    key = storage.fingerprint(data_dir.rstrip("/"))
+    storage.register(spark, "prediction_csv", key, path)
+    return sinks.read_csv(spark, storage.latest(spark, "prediction_csv", key), PREDICTION_CSV_SCHEMA)
 
 
 def _ranked_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from tabrisk import presets, storage
 from tabrisk.models import stroke
 from tabrisk.operators import features, metrics, profile
 from tabrisk.operators import requests as rq
-from tabrisk.operators.ranking import top_k
 from tabrisk.sources import sinks
 from tabrisk.sources.patients import CSV_SCHEMA, clean_patients, read_parquet_or_csv
 from tabrisk.sources.tables import read_table, table_path
@@ -92,32 +91,36 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_patient_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Every patient scored by the saved model, written as a Parquet table."""
+    """Every patient scored by the saved model, written as a Parquet table that is
+    registered as the newest, in place of any earlier one."""
     model = stroke_model(spark, data_dir)
     scored = stroke.score(model, clean_patients(read_table(spark, data_dir, "patients")))
     table = scored.select("id", "stroke", "risk", "prediction", "risk_tier")
     path = out_path or storage.new_version(spark, "scored_patients")
     sinks.write_parquet(table, path)
-    return spark.read.parquet(path)
+    storage.register(spark, "scored_patients", _key(data_dir), path)
+    return spark.read.parquet(storage.latest(spark, "scored_patients", _key(data_dir)))
 
 
 def refresh_risk_dashboard(spark: SparkSession, data_dir: str, k: int = 30,
                            csv_fallback: str | None = None) -> DataFrame:
     """Score the whole table (bmi filled with this table's mean), write the
-    ten-bin risk distribution, and list the k highest-risk patients."""
+    ten-bin risk distribution, and list the k highest-risk patients.
+
+    The scored table is written once; the bins and the list are read from it."""
     model = stroke_model(spark, data_dir)
     fallback = csv_fallback or f"{data_dir.rstrip('/')}/patients.csv"
-    raw = read_parquet_or_csv(spark, table_path(data_dir, "patients"), fallback)
+    raw = read_parquet_or_csv(spark, table_path(data_dir, "patients"), fallback, drop=())
     clean = features.impute_mean(clean_patients(raw), "bmi")
-    scored = stroke.score(model, clean).withColumn("risk_level", F.col("risk_tier"))
-    scored = scored.withColumn("stroke_prediction", F.col("prediction"))
+    path = storage.new_version(spark, "dashboard_scores")
+    sinks.write_parquet(stroke.score(model, clean).select(
+        "id", "age", "avg_glucose_level", "bmi", "risk", F.col("risk_tier").alias("risk_level"),
+        F.col("prediction").alias("stroke_prediction"), F.col("stroke").cast("int").alias("stroke")), path)
+    scored = spark.read.parquet(path)
     hist = profile.equal_width_histogram(scored.where(F.col("risk").isNotNull())
                                          .withColumn("_all", F.lit("all")), ["_all"], "risk", 10)
     sinks.write_parquet(hist.drop("_all"), storage.new_version(spark, "dashboard_risk_bins"))
-    top = top_k(scored.withColumn("_all", F.lit(1)), ["_all"],
-                [F.desc_nulls_last("risk"), F.asc("id")], k)
-    return top.select("id", "age", "avg_glucose_level", "bmi", "risk", "risk_level",
-                      "stroke_prediction", F.col("stroke").cast("int").alias("stroke"))
+    return scored.orderBy(F.desc_nulls_last("risk"), "id").limit(k)
 
 
 def _score_requests(model: PipelineModel, checked: DataFrame) -> DataFrame:

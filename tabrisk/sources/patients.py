@@ -43,7 +43,7 @@ def write_patient_csv(df: DataFrame, path: str) -> str:
     """Write rows as a header CSV folder with bmi text as given (null as an
     empty field).  Columns keep table order."""
     (df.select(*presets.PATIENT_COLUMNS)
-       .write.mode("overwrite").option("header", True).option("nullValue", "")
+       .write.option("header", True).option("nullValue", "")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path

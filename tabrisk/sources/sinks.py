@@ -1,4 +1,7 @@
-"""Distributed sinks: header CSV and Parquet folders written by the executors."""
+"""Distributed sinks: header CSV and Parquet folders written by the executors.
+
+A folder must be new; one that exists is never replaced.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,8 @@ from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Header CSV folder in overwrite mode; nulls are written as empty fields."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-       .csv(path))
+    """Header CSV folder; nulls are written as empty fields."""
+    df.write.option("header", True).option("nullValue", "").csv(path)
     return path
 
 
@@ -20,5 +22,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
