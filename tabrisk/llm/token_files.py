@@ -2,8 +2,9 @@
 
 A part holds the ids of some documents back to back, as little-endian unsigned
 integers of two bytes (four if the vocabulary needs them), next to the 64-bit
-offsets at which the documents start and their keys.  A small table lists the parts in key order, so that prefix sums of
-their lengths give each part's place in the whole sequence of ids.
+offsets at which the documents start and their keys.  A small table lists the parts
+in key order, so that prefix sums of their lengths give each part's place in the
+whole sequence of ids.
 """
 
 from __future__ import annotations
