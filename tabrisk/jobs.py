@@ -20,6 +20,8 @@ JOBS = {
     "model_leaderboard": rr.model_leaderboard,
     "metrics_by_gender": rr.metrics_by_gender,
     "best_run_per_experiment": rr.best_run_per_experiment,
+    "compare_run_auc": rr.compare_run_auc,
+    "calibrate_run_risks": rr.calibrate_run_risks,
     "extract_positive_probability": rr.extract_positive_probability,
     "assign_risk_tiers": rr.assign_risk_tiers,
     "risk_histogram": rr.risk_histogram,
@@ -76,6 +78,7 @@ JOBS.update({
     "apply_request_defaults": rqr.apply_request_defaults,
     "dedupe_requests": rqr.dedupe_requests,
     "request_rejects_by_site": rqr.request_rejects_by_site,
+    "monitor_request_drift": rqr.monitor_request_drift,
 })
 
 from tabrisk.plans import training as tr
@@ -89,6 +92,7 @@ JOBS.update({
     "score_request_batch": tr.score_request_batch,
     "gender_stratified_models": tr.gender_stratified_models,
     "explain_predictions": tr.explain_predictions,
+    "explain_risk_by_gender": tr.explain_risk_by_gender,
 })
 
 from tabrisk.plans import comparison as cmp
@@ -102,4 +106,5 @@ JOBS.update({
     "tune_knn_grid": cmp.tune_knn_grid,
     "refit_final_model": cmp.refit_final_model,
     "smote_oversample": cmp.smote_oversample,
+    "compare_imbalance_remedies": cmp.compare_imbalance_remedies,
 })

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk import storage
 from tabrisk.operators.ranking import prefix_sums
 
 
@@ -128,16 +129,16 @@ def approx_roc_auc(scored: DataFrame, group_cols: Sequence[str], score: str = "r
     negative share of a range holding several distinct scores.  One sketch
     aggregation and one aggregation of at most ``bins`` cells per group.
     """
-    y = F.col(label)
     s = F.col(score)
-    rows = scored.where(s.isNotNull())
     probs = [i / bins for i in range(1, bins)]
-    bounds = rows.groupBy(*group_cols).agg(
+    bounds = scored.where(s.isNotNull()).groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(score, probs, 20 * bins)).alias("_bounds"))
-    cells = (rows.join(bounds, on=list(group_cols), how="inner")
+    # Equal scores are counted first, so each is placed once.
+    rows = score_groups(scored, group_cols, score, label)
+    cells = (rows.join(storage.saved(bounds, "score_bounds"), on=list(group_cols), how="inner")
              .withColumn("_bin", F.size(F.filter("_bounds", lambda b: b < s)))
              .groupBy(*group_cols, "_bin")
-             .agg(F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("q")))
+             .agg(F.sum("p").alias("p"), F.sum("q").alias("q")))
     w = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = cells.withColumn("q_below", F.coalesce(F.sum("q").over(w), F.lit(0)))
     return (cum.groupBy(*group_cols).agg(

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabrisk import storage
+
 
 def _long(df: DataFrame, cols: Sequence[str], as_text: bool = False,
           value: str = "value", extra: Sequence[str] = ()) -> DataFrame:
@@ -145,7 +147,7 @@ def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value: str,
     stats = stats.select(*group_cols,
                          F.when(same, F.col("_lo0") - pad).otherwise(F.col("_lo0")).alias("_lo"),
                          F.when(same, F.col("_hi0") + pad).otherwise(F.col("_hi0")).alias("_hi"))
-    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    stats = storage.saved(stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins), "value_ranges")
     binned = (df.join(stats, on=list(group_cols), how="inner")
               .withColumn("bin", _bin_index(x, F.col("_lo"), F.col("_w"), bins))
               .groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("rows")))
@@ -165,7 +167,7 @@ def feature_label_spread(df: DataFrame, cols: Sequence[str], label: str,
     a constant column puts every value in bin 1."""
     long = _long(df, cols, extra=[label]).where(F.col("value").isNotNull())
     stats = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    stats = storage.saved(stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins), "value_ranges")
     x = F.col("value")
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         _bin_index(x, F.col("_lo"), F.col("_w"), bins))
@@ -186,8 +188,8 @@ def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5) -> DataF
     q = q.select("column_name", "count", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                  F.get("_q", 2).alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    q = q.withColumn("_lo", F.col("q1") - whisker * F.col("iqr")).withColumn(
-        "_hi", F.col("q3") + whisker * F.col("iqr"))
+    q = storage.saved(q.withColumn("_lo", F.col("q1") - whisker * F.col("iqr")).withColumn(
+        "_hi", F.col("q3") + whisker * F.col("iqr")), "quartiles")
     x = F.col("value")
     fences = long.join(q.select("column_name", "_lo", "_hi"), on="column_name", how="inner")
     w = fences.groupBy("column_name").agg(

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk import storage
+
 DEFAULT_RANGES = 256
 
 
@@ -25,8 +27,8 @@ def _range_bounds(df: DataFrame, group_cols: Sequence[str], order_col: str,
     return df.agg(agg)
 
 
-def _with_range(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                ranges: int) -> DataFrame:
+def with_ranges(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Attach ``_range``: the number of quantile bounds strictly below the value.
 
     Bounds are per group; equal values always share a range, so a range is a
@@ -36,7 +38,9 @@ def _with_range(df: DataFrame, group_cols: Sequence[str], order_col: str,
     v = F.col(order_col)
     rng = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
     if group_cols:
-        joined = df.join(bounds, on=list(group_cols), how="inner")
+        # Read back from a table, the bounds have a known size: Spark broadcasts them if
+        # they are small, and then leaves the rows of a hot group where they are.
+        joined = df.join(storage.saved(bounds, "range_bounds"), on=list(group_cols), how="inner")
     else:
         # One table-wide set of at most ``ranges`` - 1 bounds: a small
         # aggregate, brought to the driver and applied as a literal array.
@@ -56,7 +60,7 @@ def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
     size, not by the group size.
     """
     group_cols = list(group_cols)
-    ranged = _with_range(df, group_cols, order_col, ranges)
+    ranged = with_ranges(df, group_cols, order_col, ranges)
     totals = ranged.groupBy(*group_cols, "_range").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     offset_w = (Window.partitionBy(*group_cols).orderBy("_range")
@@ -88,7 +92,7 @@ def dense_rank_order(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     first = "_order0"
     staged = df.withColumn(first, order_cols[0]).withColumn("_one", F.lit(1))
-    ranged = _with_range(staged, list(group_cols), first, ranges)
+    ranged = with_ranges(staged, list(group_cols), first, ranges)
     totals = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     offset_w = (Window.partitionBy(*group_cols).orderBy("_range")
                 .rowsBetween(Window.unboundedPreceding, -1))

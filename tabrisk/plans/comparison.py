@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tabrisk import presets, storage
 from tabrisk.functions import bucket, positive_probability, unit_uniform
 from tabrisk.models.fourier import RandomFourierFeatures
-from tabrisk.operators import neighbours, sampling
+from tabrisk.models.stroke import boosted_trees
+from tabrisk.operators import metrics, neighbours, sampling
 from tabrisk.operators.ranking import dense_rank_order
 from tabrisk.plans.patient_reports import minmax_scale_features
 
@@ -167,11 +168,15 @@ def refit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Synthetic minority patients, as many as the minority falls short of the majority."""
+    return synthetic_minority(prepared(spark, data_dir), k, seed)
+
+
+def synthetic_minority(data: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Majority minus minority synthetic minority rows, each on the segment
     from a minority patient to one of its k nearest minority neighbours.
     Origins take turns in a hashed order; the neighbour and the position u
     are hashed from (seed, origin, draw), so partitioning does not matter."""
-    data = prepared(spark, data_dir)
     stats = sampling.imbalance(data, "stroke")
     minority = data.where(F.col("stroke") == stats["minority_label"])
     n_min = stats["positives"] if stats["minority_label"] == 1 else stats["negatives"]
@@ -198,3 +203,36 @@ def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return rows.select(F.col("q_id").alias("origin_id"), F.col("c_id").alias("neighbour_id"), "u",
                        *[(F.col(f"a_{c}") + u * (F.col(f"b_{c}") - F.col(f"a_{c}"))).alias(c) for c in PREDICTORS],
                        F.lit(stats["minority_label"]).cast("int").alias("stroke"))
+
+
+def compare_imbalance_remedies(spark: SparkSession, data_dir: str, test_size: float = 0.25,
+                               seed: int = 42) -> DataFrame:
+    """Held-out quality of boosted trees after each way of making up for rare strokes.
+
+    Weights, repeats and synthetic rows come from the training side only.  Every remedy's
+    held-out predictions are written, and its figures are computed from what was written."""
+    data = storage.checkpointed(sampling.exact_split(prepared(spark, data_dir), "id", test_size, 0))
+    train = data.where(F.col("split") == "train").drop("split")
+    test = _vectors(data.where(F.col("split") == "test"))
+    plain = train.withColumn("weight", F.lit(1.0))
+    remedies = {
+        "none": plain,
+        "class_weights": sampling.balanced_weights(train, "stroke"),
+        "oversampling": sampling.oversample_minority(train, "id", "stroke", seed)
+        .withColumn("weight", F.col("copies").cast("double")),
+        "smote": plain.unionByName(synthetic_minority(train, seed=seed).withColumn("weight", F.lit(1.0)),
+                                   allowMissingColumns=True),
+    }
+    written = None
+    for name, rows in remedies.items():
+        rows = storage.checkpointed(_vectors(rows).select("features", "label", "weight"))
+        model = boosted_trees(seed=seed, weight_col="weight").fit(rows)
+        scores = storage.saved(_class_prediction(model.transform(test)), f"heldout_{name}")
+        scores = scores.withColumn("remedy", F.lit(name))
+        written = scores if written is None else written.unionByName(scores)
+    cells = metrics.confusion_cells(written, ["remedy"])
+    quality = metrics.label_metrics(cells, ["remedy"]).drop("f1_weighted")
+    auc = metrics.roc_auc(written, ["remedy"]).select(
+        "remedy", (F.col("positives") + F.col("negatives")).alias("test_rows"),
+        F.col("positives").alias("test_positives"), F.col("auc").alias("roc_auc"))
+    return auc.join(quality, on="remedy")

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk import presets
+from tabrisk.operators import drift
 from tabrisk.operators import requests as rq
+from tabrisk.plans.common import patients
 from tabrisk.sources.tables import read_table
 
 
@@ -54,3 +57,13 @@ def request_rejects_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("site_code", "error").agg(F.count(F.lit(1)).alias("requests")))
     return errors.join(per_site, on="site_code", how="inner").select(
         "site_code", "error", "requests", (F.col("requests") / F.col("_site_requests")).alias("share"))
+
+
+def monitor_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's values in a month's valid requests are from the patients'."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int"))
+    valid = rq.with_defaults(validated_requests(spark, data_dir).where("valid"))
+    current = valid.select(F.trunc(day, "month").alias("month"), *rq.FIELD_ORDER)
+    levels = [c for c in rq.FIELD_ORDER if c not in presets.MEASURES]
+    return drift.stability(patients(spark, data_dir), current, "month", presets.MEASURES, levels).select(
+        "month", "feature", F.col("rows").alias("requests"), "psi")

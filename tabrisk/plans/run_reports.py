@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import storage
 from tabrisk.functions import positive_probability, risk_tier
-from tabrisk.operators import metrics
+from tabrisk.operators import auc_comparison, calibration, metrics
 from tabrisk.operators.ranking import top_k
 from tabrisk.plans.common import model_runs, patients, predictions
 from tabrisk.sources import sinks
@@ -121,6 +121,21 @@ def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("experiment_id", "run_id", "algorithm", "params", "auc", "runner_up_auc"))
 
 
+def compare_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the AUCs of each pair of an experiment's runs differ by more than chance."""
+    runs = model_runs(spark, data_dir).select("run_id", "experiment_id")
+    scored = predictions(spark, data_dir).select("run_id", "patient_id", "stroke", "risk")
+    return auc_comparison.compare_auc(scored.join(runs, on=RUN), "experiment_id", "run_id",
+                                      "patient_id")
+
+
+def calibrate_run_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stroke rate that each risk of a run stands for, rising with the risk."""
+    return calibration.calibrate(predictions(spark, data_dir), "run_id").select(
+        "run_id", "risk", "rows", F.col("positives").alias("strokes"),
+        F.col("calibrated").alias("calibrated_risk"))
+
+
 def extract_positive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability of each exported prediction as a scalar risk."""
     return predictions(spark, data_dir).select("run_id", "patient_id", "risk", "prediction", "stroke")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk import presets, storage
-from tabrisk.models import stroke
+from tabrisk.models import attribution, stroke
 from tabrisk.operators import features, metrics, profile
 from tabrisk.operators import requests as rq
 from tabrisk.sources import sinks
@@ -102,6 +102,15 @@ def score_patient_table(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.parquet(storage.latest(spark, "scored_patients", _key(data_dir)))
 
 
+def score_new_patients(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
+    """Risk, prediction and tier of each patient of a table like ``patients``, by the model
+    saved for the data folder.  No label is needed; columns may come in any order, and
+    others are ignored."""
+    predictors = raw.select(presets.STROKE.key, *presets.STROKE.predictors)
+    return stroke.score(stroke_model(spark, data_dir), clean_patients(predictors)).select(
+        "id", "risk", "prediction", "risk_tier")
+
+
 def refresh_risk_dashboard(spark: SparkSession, data_dir: str, k: int = 30,
                            csv_fallback: str | None = None) -> DataFrame:
     """Score the whole table (bmi filled with this table's mean), write the
@@ -193,3 +202,19 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "feature", F.col("full_risk").alias("risk"),
                     F.col("risk").alias("baseline_risk"),
                     (F.col("full_risk") - F.col("risk")).alias("attribution")))
+
+
+def explain_risk_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Shapley value of each feature for each gender's log odds of stroke, against a
+    record with mean measurements and the most frequent value of everything else."""
+    model = stroke_model(spark, data_dir)
+    clean = clean_patients(read_table(spark, data_dir, "patients"))
+    names = presets.STROKE.predictors
+    typical = clean.agg(*[F.avg(c).alias(c) if c in presets.MEASURES else F.mode(c, deterministic=True).alias(c)
+                          for c in names])
+    prepared = PipelineModel(model.stages[:-1])
+    baseline = prepared.transform(stroke.model_input(typical)).first()["features"].toArray()
+    rows = prepared.transform(stroke.model_input(clean)).select("gender", "features")
+    values = attribution.attribute(model.stages[-1], rows, baseline.tolist(),
+                                   stroke.slot_sources(model, clean), names, "gender")
+    return attribution.summarise(values, "gender", names)

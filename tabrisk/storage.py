@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     In local mode, when the setting is absent, a private folder is created and
-    set, so a laptop session works out of the box; on a cluster the setting is
+    given to the context, so a laptop session works out of the box; on a cluster the setting is
     required because a machine-local folder would not survive a lost executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="tabrisk-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -83,3 +82,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Lineage is cut as by a checkpoint, and the planner knows the table's size."""
+    path = new_version(df.sparkSession, "scratch", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
