@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.llm import decontamination, line_quality, mixing, sharding, simhash
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 from tabrisk.sources.tables import read_table
 
 SHARDS = 40

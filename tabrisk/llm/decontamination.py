@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 from tabrisk.llm.texts import annotate, column
 
 # ASCII letters in lower case, digits and all bytes beyond ASCII belong to words.

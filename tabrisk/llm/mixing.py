@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 from tabrisk.llm.texts import column
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 
 # Fields of a 304 answer that describe the message itself or the missing body.
 # They must not replace those of the stored response.

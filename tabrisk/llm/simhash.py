@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.llm.components import connected_components
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 from tabrisk.llm.texts import annotate, column
 
 _UPPER = bytes(range(65, 91))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk import storage
-from tabrisk.llm.scratch import saved
+from tabrisk.storage import saved
 from tabrisk.llm.texts import column, slices
 
 OFFSET = np.dtype("<i8")
