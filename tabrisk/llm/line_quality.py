@@ -18,7 +18,8 @@ from tabrisk.llm.texts import annotate, column, window_hashes, word_hashes
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = " \t\n\v\f\r"
 _LOOKS = 6
-_LONGEST_CHAIN = 40
+_CHAIN = 40  # lines that are fitted as one sequence
+_CHAINS_AT_ONCE = 4096
 CONTENT_SHARE = 0.5
 
 
@@ -73,43 +74,50 @@ def _bits(looks: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones((*looks.shape, 1)), looks[..., None] >> np.arange(_LOOKS) & 1], -1)
 
 
-def fit_line_model(chains: list[tuple[int, list[int]]], steps: int = 100, rate: float = 5.0,
+def fit_line_model(chains: list[tuple[int, bytes, int]], steps: int = 100, rate: float = 5.0,
                    decay: float = 1e-4) -> LineModel:
-    """Fit the field by maximum likelihood on chains (quality of the document, looks).
+    """Fit the field by maximum likelihood on chains (quality of the document, looks, how
+    often the chain occurs).
 
     Documents are labelled, lines are not.  A line is taken for boilerplate if its
     document is of low quality and its look is more frequent in such documents than in
     the others.  Without any lines, the model takes everything for content."""
-    chains = [(q, looks[:_LONGEST_CHAIN]) for q, looks in chains if looks]
+    chains = sorted((c for c in chains if c[1]), key=lambda c: (len(c[1]), c))
     if not chains:
         return LineModel([1.0] * 2**_LOOKS, [[0.0, 0.0], [0.0, 0.0]])
-    often = np.ones((2, 2**_LOOKS))
-    for quality, looks in chains:
-        np.add.at(often[quality], looks, 1)
-    often /= often.sum(1, keepdims=True)
-    longest = max(len(looks) for _, looks in chains)
-    seen = np.zeros((len(chains), longest), bool)
-    look = np.zeros((len(chains), longest), np.int64)
-    truth = np.zeros((len(chains), longest), np.int64)
-    for i, (quality, looks) in enumerate(chains):
-        seen[i, :len(looks)], look[i, :len(looks)] = True, looks
-        truth[i, :len(looks)] = [quality or often[0, x] <= often[1, x] for x in looks]
-    features, pairs = _bits(look) * seen[..., None], seen[:, 1:]
-    observed = np.zeros((2, 2))
-    np.add.at(observed, (truth[:, :-1][pairs], truth[:, 1:][pairs]), 1)
+    often = np.zeros((2, 2**_LOOKS))
+    for quality, looks, times in chains:
+        often[quality] += times * np.bincount(np.frombuffer(looks, np.uint8), minlength=2**_LOOKS)
+    share = (often + 1) / (often + 1).sum(1, keepdims=True)
+    truth = np.stack([share[0] <= share[1], np.ones(2**_LOOKS, bool)]).astype(np.int64)
+    content, total = (often * truth).sum(0), often.sum()
+    parts, observed = [], np.zeros((2, 2))
+    for at in range(0, len(chains), _CHAINS_AT_ONCE):
+        quality, looks, times = zip(*chains[at:at + _CHAINS_AT_ONCE])
+        seen = np.arange(len(looks[-1])) < np.array([len(x) for x in looks])[:, None]
+        look = np.zeros(seen.shape, np.uint8)
+        look[seen] = np.frombuffer(b"".join(looks), np.uint8)
+        weight = seen * np.array(times, float)[:, None]
+        parts.append((look, seen, weight))
+        label = truth[np.array(quality)[:, None], look]
+        np.add.at(observed, (label[:, :-1], label[:, 1:]), weight[:, 1:])
+    bits = _bits(np.arange(2**_LOOKS))
     weights, change = np.zeros(_LOOKS + 1), np.zeros((2, 2))
-    total, speed = seen.sum(), [np.zeros(_LOOKS + 1), np.zeros((2, 2))]
+    speed = [np.zeros(_LOOKS + 1), np.zeros((2, 2))]
     for _ in range(steps):
-        marginal, expected = _marginals(features @ weights, change, seen)
-        slope = [np.einsum("dl,dlf->f", (truth - marginal) * seen, features) / total - decay * weights,
-                 (observed - expected) / total - decay * change]
+        missing, left = content.copy(), observed.copy()
+        for look, seen, weight in parts:
+            marginal, pair = _marginals((bits @ weights)[look], change, seen)
+            missing -= np.bincount(look.ravel(), (marginal * weight).ravel(), 2**_LOOKS)
+            left -= np.einsum("dl,dlab->ab", weight[:, 1:], pair)
+        slope = [missing @ bits / total - decay * weights, left / total - decay * change]
         speed = [0.9 * v + rate * g for v, g in zip(speed, slope)]
         weights, change = weights + speed[0], change + speed[1]
-    return LineModel((_bits(np.arange(2**_LOOKS)) @ weights).tolist(), change.tolist())
+    return LineModel((bits @ weights).tolist(), change.tolist())
 
 
 def _marginals(content: np.ndarray, change: np.ndarray, seen: np.ndarray):
-    """Probability of content for each line, and expected number of each label change,
+    """Probability of content for each line, and of each label change between neighbours,
     by the forward-backward recursion over all chains at once."""
     own = np.exp(np.stack([np.zeros_like(content), content], -1).clip(-30, 30))
     own[~seen] = 1
@@ -125,27 +133,29 @@ def _marginals(content: np.ndarray, change: np.ndarray, seen: np.ndarray):
     both = ahead * behind
     pair = ahead[:, :-1, :, None] * move * (own * behind)[:, 1:, None, :]
     pair /= pair.sum((-1, -2), keepdims=True)
-    return (both[..., 1] / both.sum(-1)), pair[seen[:, 1:]].sum(0)
+    return both[..., 1] / both.sum(-1), pair
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                      quality: str = "quality", most_rows: int = 2000) -> LineModel:
     """Fit the line model on labelled documents.
 
-    At most ``most_rows`` labelled rows are used, chosen by a hash of their key, and at
-    most the first 40 lines of each; this bounds what is fitted, not what is judged."""
+    At most ``most_rows`` labelled rows are used, chosen by a hash of their key; this bounds
+    what is fitted, not what is judged.  All lines of their texts count.  They are cut into
+    consecutive chains, of which equal ones are fitted once, with their number."""
     chosen = (labels.where(column(quality).isNotNull() & column(key).isNotNull())
               .select(column(key).alias("label_key"), column(quality).cast("int").alias("quality"))
               .orderBy(F.xxhash64("label_key"), "label_key").limit(most_rows))
     labelled = docs.join(F.broadcast(chosen), column(key) == F.col("label_key"))
 
-    def looks(texts):
-        return [[line_looks((t or b"").decode().split("\n"))[0][:_LONGEST_CHAIN] for t in texts]]
+    def chains(texts):
+        looks = [bytes(line_looks((t or b"").decode().split("\n"))[0]) for t in texts]
+        return [[[x[i:i + _CHAIN] for i in range(0, len(x), _CHAIN)] for x in looks]]
 
-    rows = annotate(labelled.select(column(text), "quality", "label_key"), text,
-                    ["quality", "label_key"], "looks array<int>", looks).collect()
-    rows.sort(key=lambda r: (r["row"]["label_key"], r["looks"]))
-    return fit_line_model([(int(r["row"]["quality"] > 0), r["looks"]) for r in rows])
+    rows = (annotate(labelled.select(column(text), (F.col("quality") > 0).cast("int").alias("good")), text,
+                     ["good"], "chains array<binary>", chains)
+            .select("row.good", F.explode("chains").alias("looks")).groupBy("good", "looks").count().collect())
+    return fit_line_model([(r["good"], bytes(r["looks"]), r["count"]) for r in rows])
 
 
 def judge(text: bytes | None, model: LineModel, content_share: float = CONTENT_SHARE) -> tuple:

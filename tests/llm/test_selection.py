@@ -74,6 +74,25 @@ def test_line_labels_are_the_best_of_all(spark):
     assert model.decode([]) == []
 
 
+def test_line_model_learns_from_the_end_of_long_texts(spark):
+    """Made-up texts: the poor ones turn into shouting after a hundred plain lines."""
+    plain = [f"line {i} tells of something else" for i in range(100)]
+    shout = [f"BUY NOW {i} AND SAVE" for i in range(150)]
+    texts = [(i, "\n".join(plain + shout * (i % 2))) for i in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    model = line_quality.train_line_model(docs, labels)
+    looks = line_quality.line_looks(plain + shout)[0]
+    assert model.decode(looks) == [1] * 100 + [0] * 150
+
+
+def test_counted_chains_weigh_as_much_as_repeated_ones():
+    chains = [(1, bytes([0, 0, 4, 0]), 3), (0, bytes([0, 4, 4]), 2), (0, bytes([4]), 1), (1, b"", 5)]
+    counted = line_quality.fit_line_model(chains)
+    repeated = line_quality.fit_line_model([(q, x, 1) for q, x, times in chains for _ in range(times)])
+    assert np.allclose(counted.content, repeated.content) and np.allclose(counted.change, repeated.change)
+
+
 def labelled(spark, tiny):
     read = lambda name: spark.read.parquet(f"{tiny}/{name}.parquet")
     return read("documents"), read("labels")
