@@ -53,33 +53,35 @@ def _agree(revisit: Column, response: Column) -> Column:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The full response behind every revisit.
+    """Every revisit with the body of the full response behind it.
 
     ``records`` has record_id, kind (``response`` or ``revisit``), url, captured_at, headers
     (map of text) and payload; other columns and kinds are left out.  Returns for each
     revisit: record_id, ``url`` (canonical), captured_at, ``outcome`` (``resolved``,
     ``changed`` if the validators disagree, or ``missing`` without an earlier response),
-    ``response_id``, ``headers`` (merged) and ``payload_sha256``; the last three are null
+    ``response_id``, ``headers`` (merged) and ``payload``; the last three are null
     unless it is resolved.  Of responses captured at one time the one of largest id counts.
     Revisits without a URL or a time are missing; a null payload counts as empty.
 
     All records are put in order of URL and time and cut into parts of equal size, wherever
     that falls within a URL.  Each part is searched on its own and takes over the last
-    response of the parts before it, so no URL is too large for a task.
+    response of the parts before it, so no URL is too large for a task.  Bodies are joined
+    afterwards, by part too: one that very many revisits share is sent once to each part.
     """
     full = F.col("kind") == "response"
     ordered = (records.where(F.col("kind").isin("response", "revisit"))
                .select("record_id", full.alias("is_full"), canonical_url(F.col("url")).alias("url"),
                        "captured_at", header_map(F.col("headers")).alias("headers"),
-                       F.when(full, F.sha2(F.coalesce(F.col("payload"), F.lit("")), 256)).alias("sha"))
+                       F.when(full, F.coalesce("payload", F.lit("").cast(records.schema["payload"].dataType)))
+                       .alias("payload"))
                .where("not is_full or (url is not null and captured_at is not null)"))
     order = ["url", "captured_at", "is_full", "record_id"]
-    placed = saved(ordered.repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
-                   "captures")
-    response = F.when(F.col("is_full"), F.struct("url", "record_id", "headers", "sha"))
+    placed = saved(ordered.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+                   .withColumn("place", F.monotonically_increasing_id()), "captures")
+    response = F.when(F.col("is_full"), F.struct("url", "record_id", "headers", "place"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     ends = placed.groupBy("part").agg(F.max_by(response, F.when(F.col("is_full"), F.struct(
-        "url", "captured_at", "record_id"))).alias("end"))
+        "url", "captured_at", "record_id", "place"))).alias("end"))
     carried = ends.select(F.col("part").alias("of"), F.last("end", True).over(
         before(Window.orderBy("part"))).alias("carried"))
     found = (placed.withColumn("found", F.last(response, True).over(
@@ -92,8 +94,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     new = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_FIELDS))
     old = F.map_filter("found.headers", lambda name, _: ~F.map_contains_key(new, name))
     resolved = F.col("outcome") == "resolved"
-    return found.withColumn("outcome", outcome).select(
+    answers = found.withColumn("outcome", outcome).select(
         "record_id", "url", "captured_at", "outcome",
         F.when(resolved, F.col("found.record_id")).alias("response_id"),
         F.when(resolved, F.map_concat(old, new)).alias("headers"),
-        F.when(resolved, F.col("found.sha")).alias("payload_sha256"))
+        F.col("part").alias("in_part"), F.when(resolved, F.col("found.place")).alias("body"))
+    bodies = placed.where("is_full").select("part", "place", "payload")
+    lent = carried.select("of", F.col("carried.place").alias("lent")).where("lent is not null")
+    bodies = bodies.union(bodies.join(F.broadcast(lent), F.col("place") == F.col("lent"))
+                          .select("of", "place", "payload"))
+    return (answers.join(bodies, (F.col("in_part") == F.col("part")) & (F.col("body") == F.col("place")), "left")
+            .select("record_id", "url", "captured_at", "outcome", "response_id", "headers", "payload"))

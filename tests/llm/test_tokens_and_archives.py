@@ -77,6 +77,12 @@ def test_revisits_find_the_latest_earlier_response(spark):
         10: ("missing", None), 11: ("resolved", 1), 12: ("resolved", 1), 13: ("resolved", 3), 14: ("changed", None),
         15: ("resolved", 3), 16: ("missing", None), 17: ("missing", None), 18: ("missing", None)}
     assert found[11]["headers"] == {"etag": "x", "age": "7", "content-type": "t", "new": "n"}
+    assert {i: r["payload"] for i, r in found.items() if r["payload"] is not None} == {
+        11: "one", 12: "one", 13: "", 15: ""}
+    repeated = revisits.resolve_revisits(table.union(table.where("kind = 'response'")))
+    assert repeated.count() == len(found) and repeated.where("payload = 'one'").count() == 2
+    binary = revisits.resolve_revisits(table.withColumn("payload", F.encode("payload", "utf-8")))
+    assert {r["record_id"]: r["payload"] for r in binary.collect()}[11] == b"one"
     assert revisits.resolve_revisits(table.limit(0)).count() == 0
 
 
@@ -85,9 +91,22 @@ def test_hot_url_over_many_parts(spark):
     table = spark.range(5000).select(
         F.col("id").alias("record_id"), F.when(F.col("id") % 10 == 0, "response").otherwise("revisit").alias("kind"),
         F.lit("http://a.b/").alias("url"), F.timestamp_seconds("id").alias("captured_at"),
-        F.create_map(F.lit("a"), F.lit("b")).alias("headers"), F.lit("p").alias("payload"))
+        F.create_map(F.lit("a"), F.lit("b")).alias("headers"), F.concat(F.lit("p"), "id").alias("payload"))
     found = revisits.resolve_revisits(table)
-    assert found.where("response_id = record_id - record_id % 10").count() == 4500
+    assert found.where("response_id = record_id - record_id % 10 and payload = 'p' || response_id").count() == 4500
+
+
+def test_response_shared_over_many_parts(spark):
+    """One full response, and revisits of it in every part."""
+    table = spark.range(5000).select(
+        F.col("id").alias("record_id"), F.when(F.col("id") == 0, "response").otherwise("revisit").alias("kind"),
+        F.lit("http://a.b/").alias("url"), F.timestamp_seconds("id").alias("captured_at"),
+        F.create_map(F.lit("a"), F.lit("b")).alias("headers"), F.when(F.col("id") == 0, "p").alias("payload"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert revisits.resolve_revisits(table).where("payload = 'p'").count() == 4999
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_pipeline_stages(spark, tiny):
