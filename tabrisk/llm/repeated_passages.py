@@ -1,12 +1,11 @@
-"""Removing passages that stand earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Removing passages that stand earlier in the corpus, by looking up word windows.
 
-Each document is parsed against all text before it, of other documents and its
-own.  A factor is a run of words that can be copied from there; factors of a
-least number of words are duplicate passages.  Every window of that length is
-looked up, those across the ends of factors too, so no passage is missed.
+A passage is a duplicate if it has a least number of words and stands in the text
+before it, of other documents or its own.  Every window of that length is looked
+up by its hash, so no passage is missed, whatever it is put together from.
 
-The reference is indexed in blocks.  Each window has an anchor, the five words
-in it with the smallest hash; neighbouring windows with one anchor form a block.
+Windows are sent in blocks.  Each window has an anchor, the five words in it
+with the smallest hash; neighbouring windows with one anchor form a block.
 A passage thus has the same anchors wherever it stands, and a window need only be
 compared with those in blocks of the same anchor.
 """
