@@ -7,7 +7,9 @@ up by its hash, so no passage is missed, whatever it is put together from.
 Windows are sent in blocks.  Each window has an anchor, the five words in it
 with the smallest hash; neighbouring windows with one anchor form a block.
 A passage thus has the same anchors wherever it stands, and a window need only be
-compared with those in blocks of the same anchor.
+compared with those in blocks of the same anchor.  Where very many different blocks
+share an anchor, as around a common line, each of their windows is a block with an
+anchor of its own.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from tabrisk.llm.texts import annotate, column, slices, window_hashes, word_hash
 _ANCHOR = 5
 _HASH = 6  # bytes of a window's hash, which only tells windows of one anchor apart
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SAMPLE = 64  # one text in so many is looked at to find crowded anchors
+_MOST_CROWDED = 10_000
 
 
 def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,12 +43,14 @@ def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _blocks(keys: np.ndarray, texts: list[bytes | None], width: int) -> pa.RecordBatch | None:
+def _blocks(keys: np.ndarray, texts: list[bytes | None], width: int,
+            crowded: np.ndarray) -> pa.RecordBatch | None:
     """The blocks of some documents: key, anchor, start (word number of the first window),
     number of windows, and the windows' hashes.
 
     Of equal blocks only the earliest is sent to the others of its anchor.  The rest are
-    known to be copies: they have no hashes, and a random anchor spreads them."""
+    known to be copies: they have no hashes, and a random anchor spreads them.  Blocks with
+    a crowded anchor are split into their windows, which are dealt out by their own hash."""
     words = [(t or b"").split() for t in texts]
     sizes = np.array([len(w) for w in words])
     ends = np.cumsum(sizes)
@@ -58,9 +64,13 @@ def _blocks(keys: np.ndarray, texts: list[bytes | None], width: int) -> pa.Recor
     if not len(whole):
         return None
     at, of, windows = at[whole], of[whole], windows[whole]
-    first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(of, prepend=-1) != 0))
+    begins = (np.diff(at, prepend=-1) != 0) | (np.diff(of, prepend=-1) != 0)
+    first = np.flatnonzero(begins)
+    split = np.repeat(np.isin(anchors[at[first]], crowded), np.diff(first, append=len(whole)))
+    first = np.flatnonzero(begins | split)
     count = np.diff(first, append=len(whole))
     of, anchor = of[first], anchors[at[first]]
+    anchor = np.where(split[first], window_hashes(windows[first] + anchor * _SPREAD, 1), anchor)
     key, start = keys[of], whole[first] - (ends - sizes)[of]
     same = (windows[first] ^ (windows[first] >> np.uint64(31))) * _SPREAD + windows[first + count - 1]
     order = np.lexsort((start, key, same))
@@ -132,29 +142,43 @@ def _copies(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             ["key", "start", "end"])
 
 
+def _dealt(docs: DataFrame, key: str, text: str, width: int, crowd: int) -> DataFrame:
+    """The blocks of all documents.  Anchors that about ``crowd`` different blocks or more
+    share are split; a sample of the texts tells which, so it steers only where blocks go."""
+    source = docs.where(column(key).isNotNull()).select(
+        column(key).cast("long").alias("key"), column(text).cast("string").alias("text"))
+
+    def blocks(source: DataFrame, crowded: np.ndarray) -> DataFrame:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    texts = part.column("text").cast(pa.large_binary()).to_pylist()
+                    if (found := _blocks(part.column("key").to_numpy(), texts, width, crowded)) is not None:
+                        yield found
+
+        return source.mapInArrow(cut, "key long, anchor long, start int, count int, windows binary")
+
+    sample = blocks(source.where(F.pmod(F.xxhash64("key"), F.lit(_SAMPLE)) == 0), np.empty(0, np.uint64))
+    found = (sample.where("length(windows) > 0").select("anchor", F.xxhash64("windows").alias("block")).distinct()
+             .groupBy("anchor").count().where(F.col("count") * _SAMPLE >= crowd)
+             .orderBy(F.desc("count"), "anchor").limit(_MOST_CROWDED).collect())
+    return blocks(source, np.array([r["anchor"] for r in found], np.int64).view(np.uint64))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      width: int = 20) -> DataFrame:
+                      width: int = 20, crowd: int = 16_384) -> DataFrame:
     """Spans (key, start, end) of word numbers that are covered by windows of ``width`` words
     whose sequence also starts earlier: in a smaller key, or before in the same document.
 
     Spans may touch and overlap.  Keys are whole numbers and name one text each; repeated
     rows aren't copies of each other, and rows without a key take no part.  Blocks are sorted by
-    anchor; equal ones are mostly dropped before the shuffle, so a passage that very many
-    documents share doesn't crowd one task."""
+    anchor; equal ones are mostly dropped before the shuffle, and anchors that ``crowd`` or more
+    different ones share are split, so neither a passage nor a short line that very many
+    documents share crowds one task."""
     if width < 2 * _ANCHOR:
         raise ValueError(f"width must be at least {2 * _ANCHOR}")
-    source = docs.where(column(key).isNotNull()).select(
-        column(key).cast("long").alias("key"), column(text).cast("string").alias("text"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                texts = part.column("text").cast(pa.large_binary()).to_pylist()
-                if (found := _blocks(part.column("key").to_numpy(), texts, width)) is not None:
-                    yield found
-
-    blocks = source.mapInArrow(cut, "key long, anchor long, start int, count int, windows binary")
-    return (blocks.repartition("anchor").sortWithinPartitions("anchor", "key", "start")
+    return (_dealt(docs, key, text, width, crowd).repartition("anchor")
+            .sortWithinPartitions("anchor", "key", "start")
             .mapInArrow(lambda batches: _copies(batches, width), "key long, start int, end int"))
 
 

@@ -27,6 +27,22 @@ def test_repeated_passages_are_removed(spark):
     assert sum(removed for _, removed, *_ in expected.values()) > 500
 
 
+def test_common_line_amid_different_text_is_dealt_out(spark):
+    """Made-up texts of 50 words around one line of 12; every tenth text is a copy of the one before."""
+    def text(i):
+        return " ".join([*(f"a{i}x{j}" for j in range(19)), *(f"common{j}" for j in range(12)),
+                         *(f"b{i}x{j}" for j in range(19))])
+
+    docs = spark.createDataFrame([(i, text(i - (i % 10 == 9))) for i in range(6000)], "doc_id long, text string")
+    largest = lambda crowd: (repeated_passages._dealt(docs, "doc_id", "text", 20, crowd)
+                             .groupBy("anchor").count().agg(F.max("count")).first()[0])
+    assert largest(10**9) > 1000 and largest(1000) < 1000
+    for crowd in (10**9, 1000):
+        spans = repeated_passages.repeated_passages(docs, crowd=crowd).groupBy("key").agg(
+            F.min("start"), F.max("end")).collect()
+        assert sorted(map(tuple, spans)) == [(i, 0, 50) for i in range(9, 6000, 10)]
+
+
 def plain_fingerprint(text):
     found = words(folded(text))
     shingles = [" ".join(found[i:i + 4]) for i in range(max(len(found) - 4, 0) + 1)] if found else []
