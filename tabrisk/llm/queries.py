@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.llm import (decontamination, line_quality, mixing, quality_classifier, repeated_passages,
-                         sharding, simhash, token_counts, token_files)
+                         search, sharding, simhash, token_counts, token_files, toxicity)
 from tabrisk.sources.tables import read_table
 
 SHARDS = 40
@@ -83,3 +83,19 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id in its group of near copies."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned toxicity score of every document, and whether training left it out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = toxicity.train_toxicity(docs, labels.where(~unseen))
+    return toxicity.score_toxicity(docs, weights, ["doc_id"]).select("row.doc_id", "score").select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search.search_documents(read_table(spark, data_dir, "documents"),
+                                   read_table(spark, data_dir, "benchmark"))
