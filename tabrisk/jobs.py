@@ -21,6 +21,7 @@ JOBS = {
     "metrics_by_gender": rr.metrics_by_gender,
     "best_run_per_experiment": rr.best_run_per_experiment,
     "compare_run_auc": rr.compare_run_auc,
+    "bootstrap_run_auc": rr.bootstrap_run_auc,
     "calibrate_run_risks": rr.calibrate_run_risks,
     "extract_positive_probability": rr.extract_positive_probability,
     "assign_risk_tiers": rr.assign_risk_tiers,
@@ -68,6 +69,7 @@ JOBS = {
     "load_patient_csv": pr.load_patient_csv,
     "load_table_with_fallback": pr.load_table_with_fallback,
     "patient_eda_report": pr.patient_eda_report,
+    "adjusted_risk_factors": pr.adjusted_risk_factors,
 }
 
 from tabrisk.plans import request_reports as rqr
@@ -79,6 +81,9 @@ JOBS.update({
     "dedupe_requests": rqr.dedupe_requests,
     "request_rejects_by_site": rqr.request_rejects_by_site,
     "monitor_request_drift": rqr.monitor_request_drift,
+    "frequent_fault_sets": rqr.frequent_fault_sets,
+    "site_reject_rates": rqr.site_reject_rates,
+    "request_bursts": rqr.request_bursts,
 })
 
 from tabrisk.plans import training as tr
@@ -93,6 +98,7 @@ JOBS.update({
     "gender_stratified_models": tr.gender_stratified_models,
     "explain_predictions": tr.explain_predictions,
     "explain_risk_by_gender": tr.explain_risk_by_gender,
+    "conformal_risk_sets": tr.conformal_risk_sets,
 })
 
 from tabrisk.plans import comparison as cmp

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import presets, storage
 from tabrisk.functions import is_decimal_text, parse_decimal, strip_space
+from tabrisk.models import odds
 from tabrisk.operators import density, features, profile, sampling, stats
 from tabrisk.plans.common import category_codes, patients
 from tabrisk.sources import patients as patient_io
@@ -294,3 +295,13 @@ def patient_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def adjusted_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each factor raises the odds of stroke when all others are held equal."""
+    data = drop_incomplete_patients(spark, data_dir)
+    levels = sorted(r[0] for r in data.select("smoking_status").distinct().collect() if r[0] != "never smoked")
+    terms = ["age", "avg_glucose_level", "bmi", "hypertension", "heart_disease", "male"]
+    data = data.withColumn("male", (F.col("gender") == "Male").cast("int")).withColumns({
+        f"smoking_status={level}": (F.col("smoking_status") == level).cast("int") for level in levels})
+    return odds.adjusted_odds(data, terms + [f"smoking_status={level}" for level in levels], "stroke")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk import presets
-from tabrisk.operators import drift
+from tabrisk.operators import bursts, drift, faults, shrinkage
 from tabrisk.operators import requests as rq
 from tabrisk.plans.common import patients
 from tabrisk.sources.tables import read_table
@@ -67,3 +67,31 @@ def monitor_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [c for c in rq.FIELD_ORDER if c not in presets.MEASURES]
     return drift.stability(patients(spark, data_dir), current, "month", presets.MEASURES, levels).select(
         "month", "feature", F.col("rows").alias("requests"), "psi")
+
+
+def frequent_fault_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that clients of a channel leave out or send wrong together."""
+    checked = rq.validate(_requests(spark, data_dir))
+    found = F.array_compact(F.array(*[
+        F.when(~F.col(f"_present_{name}"), f"{name} missing")
+        .when(F.array_contains("errors", name), f"{name} invalid") for name in rq.FIELD_ORDER]))
+    rows = rq.one_per_request(checked.select(
+        "request_id", "received_at", "channel",
+        F.when(F.col("is_object"), found).otherwise(F.array().cast("array<string>")).alias("faults")))
+    return faults.frequent_sets(rows, "channel").withColumnRenamed("rows", "requests")
+
+
+def site_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's rate of rejected requests, small sites drawn towards the rest."""
+    checked = rq.one_per_request(rq.validate(_requests(spark, data_dir)).select(
+        "request_id", "received_at", "site_code", "valid"))
+    sites = checked.groupBy("site_code").agg(F.count("*").alias("requests"), F.count_if(~F.col("valid")).alias("rejected"))
+    return shrinkage.shrunken_rates(sites, "requests", "rejected").withColumnRenamed("rate", "reject_rate")
+
+
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site sent two or more requests without a pause of over half an hour."""
+    found = bursts.bursts(_requests(spark, data_dir), "site_code", "received_at", "request_id")
+    return found.where(F.col("keys") > 1).select(
+        "site_code", "started_at", "ended_at", F.col("keys").alias("requests"), F.col("events").alias("deliveries"),
+        "peak_per_minute")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import storage
 from tabrisk.functions import positive_probability, risk_tier
-from tabrisk.operators import auc_comparison, calibration, metrics
+from tabrisk.operators import auc_comparison, calibration, metrics, resampling
 from tabrisk.operators.ranking import top_k
 from tabrisk.plans.common import model_runs, patients, predictions
 from tabrisk.sources import sinks
@@ -129,6 +129,16 @@ def compare_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "patient_id")
 
 
+def bootstrap_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for each run's AUC, and how surely the run is its experiment's best."""
+    runs = model_runs(spark, data_dir).select("run_id", "experiment_id")
+    scored = storage.saved(predictions(spark, data_dir).where(F.col("risk").isNotNull()).join(runs, on=RUN)
+                           .select("run_id", "experiment_id", "patient_id", "stroke", "risk"), "scored_runs")
+    auc = metrics.roc_auc(scored, RUN).where(F.col("auc").isNotNull()).select("run_id", "auc")
+    spread = resampling.bootstrap_auc(scored.join(auc, on=RUN, how="left_semi"), "experiment_id", "run_id", "patient_id")
+    return auc.join(spread, on=RUN).select("run_id", "experiment_id", "auc", "lower", "upper", "best_share")
+
+
 def calibrate_run_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stroke rate that each risk of a run stands for, rising with the risk."""
     return calibration.calibrate(predictions(spark, data_dir), "run_id").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import presets, storage
 from tabrisk.models import attribution, stroke
-from tabrisk.operators import features, metrics, profile
+from tabrisk.operators import conformal, features, metrics, profile
 from tabrisk.operators import requests as rq
 from tabrisk.sources import sinks
 from tabrisk.sources.patients import CSV_SCHEMA, clean_patients, read_parquet_or_csv
@@ -218,3 +218,15 @@ def explain_risk_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     values = attribution.attribute(model.stages[-1], rows, baseline.tolist(),
                                    stroke.slot_sources(model, clean), names, "gender")
     return attribution.summarise(values, "gender", names)
+
+
+def conformal_risk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes can't be ruled out for each valid request at a 10% error rate, by gender."""
+    model = stroke_model(spark, data_dir)
+    _, unseen = stroke.split_for_training(read_patient_export(spark, data_dir))
+    known = stroke.score(model, unseen).select("gender", "stroke", F.col("risk").alias("stroke_risk"))
+    valid = rq.with_defaults(rq.validate_distinct(read_table(spark, data_dir, "risk_requests")).where("valid"))
+    scored = storage.saved(stroke.score(model, valid.select("request_id", *rq.FIELD_ORDER)).select(
+        "request_id", "gender", F.col("risk").alias("stroke_risk")), "request_risks")
+    return conformal.class_sets(scored, known, "gender", "stroke_risk", "stroke").select(
+        "request_id", "gender", "stroke_risk", "p_0", "p_1", "classes")
