@@ -24,6 +24,7 @@ _UPPER = bytes(range(65, 91))
 _LOWER = bytes.maketrans(_UPPER, _UPPER.lower())
 _LOW_BITS = 0x5555555555555555
 _BLOCKS = 8
+_NO_KEY = 1 << 62
 _PAIRS_AT_ONCE = 1 << 22
 
 
@@ -78,8 +79,8 @@ def grid_cells(counts: Column, distance: int) -> Column:
 
 
 def _linked(counts: np.ndarray, prints: np.ndarray, distance: int) -> list[np.ndarray]:
-    """Links that connect what lies within the distance, among the members of one cell:
-    a spanning forest instead of all pairs."""
+    """Links that connect what lies within the distance, among the members of one cell,
+    by their places: a spanning forest instead of all pairs."""
     left, links = np.arange(len(prints)), []
     while len(left):
         front, left = left[:1], left[1:]
@@ -91,28 +92,30 @@ def _linked(counts: np.ndarray, prints: np.ndarray, distance: int) -> list[np.nd
             near = np.bitwise_count(prints[part[i]] ^ prints[left[j]]) <= distance
             j, first = np.unique(j[near], return_index=True)
             if len(j):
-                links.append(np.stack([prints[part[i[near][first]]], prints[left[j]]]))
+                links.append(np.stack([part[i[near][first]], left[j]]))
             front, left = np.concatenate([rest, left[j]]), np.delete(left, j)
     return links
 
 
-def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints within ``distance`` bits.
+def similar_fingerprints(prints: DataFrame, distance: int, node: str = "fingerprint") -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints within ``distance`` bits, each given
+    by its value in the column ``node``, a whole number.
 
     Each cell yields at most one link less than it has members, so a crowd of near
     copies makes no quadratic number of rows.  ``distance`` is at most 6."""
     if not 0 <= distance < _BLOCKS - 1:
         raise ValueError(f"distance must be from 0 to {_BLOCKS - 2}")
     counts = segment_counts(F.col("fingerprint"))
-    cells = (prints.select("fingerprint", F.explode(grid_cells(counts, distance)).alias("cell"))
+    cells = (prints.select("fingerprint", F.col(node).alias("node"),
+                           F.explode(grid_cells(counts, distance)).alias("cell"))
              .repartition("cell").sortWithinPartitions("cell")
-             .select("cell", "fingerprint", counts.alias("counts")))
+             .select("cell", "fingerprint", counts.alias("counts"), "node"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches):
             links = _linked(cell[2].view(np.uint64), cell[1].view(np.uint64), distance)
             if links:
-                a, b = np.concatenate(links, axis=1).view(np.int64)
+                a, b = cell[3][np.concatenate(links, axis=1)]
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return cells.mapInArrow(search, "a long, b long").distinct()
@@ -142,20 +145,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     Returns doc_id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
     doc_id in the group.  Null, empty and blank texts have fingerprint 0 and are linked
     like any other.  Rows with a null key get the component of the others in their group,
-    or null if there are none.
+    or null if there are none.  Keys are whole numbers below 2**62.
     """
     prints = saved(fingerprints(docs, key, text, shingle), "fingerprints")
-    firsts = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
-                   "distinct_fingerprints")
-    groups = connected_components(similar_fingerprints(firsts, distance))
-    # A fingerprint's group is named by its smallest fingerprint, or by itself.
-    named = (firsts.join(groups, F.col("fingerprint") == F.col("node"), "left")
-             .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")))
-    ids = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    member = named.join(ids, "group").select(F.col("fingerprint").alias("of"), "component_id")
-    return (prints.join(member, F.col("fingerprint") == F.col("of"))
+    # A fingerprint's node is its smallest key, so that a group is named by its smallest node.
+    # Without a key it gets a number above all keys.
+    unnamed = F.shiftrightunsigned("fingerprint", 2).bitwiseOR(F.lit(_NO_KEY))
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+                  .select("fingerprint", F.coalesce("first_id", unnamed).alias("node")), "distinct_fingerprints")
+    groups = connected_components(similar_fingerprints(nodes, distance, "node")).withColumnRenamed("node", "of")
+    member = nodes.join(groups, F.col("node") == F.col("of"), "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id"))
+    return (prints.join(member, F.col("fingerprint") == F.col("print"))
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    F.when(F.col("component_id") < _NO_KEY, F.col("component_id")).alias("component_id")))
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
