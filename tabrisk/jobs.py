@@ -99,6 +99,8 @@ JOBS.update({
     "explain_predictions": tr.explain_predictions,
     "explain_risk_by_gender": tr.explain_risk_by_gender,
     "conformal_risk_sets": tr.conformal_risk_sets,
+    "repair_rejected_requests": tr.repair_rejected_requests,
+    "find_missed_stroke_groups": tr.find_missed_stroke_groups,
 })
 
 from tabrisk.plans import comparison as cmp

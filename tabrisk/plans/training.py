@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import presets, storage
 from tabrisk.models import attribution, stroke
-from tabrisk.operators import conformal, features, metrics, profile
+from tabrisk.operators import conformal, features, metrics, misses, profile, repairs
 from tabrisk.operators import requests as rq
 from tabrisk.sources import sinks
 from tabrisk.sources.patients import CSV_SCHEMA, clean_patients, read_parquet_or_csv
@@ -188,7 +188,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = presets.STROKE
     base = clean.select(
         F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in spec.numeric],
-                 *[F.mode(F.col(c)).alias(c) for c in spec.categorical])).scalar()
+                 *[F.mode(F.col(c), deterministic=True).alias(c) for c in spec.categorical])).scalar()
     names = list(spec.categorical) + list(spec.numeric)
     variants = F.array(F.lit(None).cast("string"), *[F.lit(n) for n in names])
     exploded = clean.withColumn("feature", F.explode(variants))
@@ -230,3 +230,57 @@ def conformal_risk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "gender", F.col("risk").alias("stroke_risk")), "request_risks")
     return conformal.class_sets(scored, known, "gender", "stroke_risk", "stroke").select(
         "request_id", "gender", "stroke_risk", "p_0", "p_1", "classes")
+
+
+def repair_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected requests with the fields that could be repaired, and their risk if all could.
+
+    Recovered requests are written with their repaired fields next to the body as sent."""
+    model = stroke_model(spark, data_dir)
+    checked = rq.validate_distinct(read_table(spark, data_dir, "risk_requests")).where(~F.col("valid"))
+    mended = storage.saved(repairs.repair(checked).select(
+        "request_id", "site_code", "repaired", "errors", "body", *rq.FIELD_ORDER), "repaired_requests")
+    recovered = mended.where(F.size("errors") == 0)
+    sinks.write_parquet(recovered, storage.new_version(spark, "recovered_requests"))
+    columns = ["request_id", "site_code", "repaired", "errors"]
+    scored = stroke.score(model, rq.with_defaults(recovered)).select(*columns, F.col("risk").alias("stroke_risk"))
+    return scored.unionByName(mended.where(F.size("errors") > 0).select(
+        *columns, F.lit(None).cast("double").alias("stroke_risk")))
+
+
+def find_missed_stroke_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of held-out patients in which the saved model misses strikingly many strokes."""
+    model = stroke_model(spark, data_dir)
+    _, unseen = stroke.split_for_training(read_patient_export(spark, data_dir))
+    scored = stroke.score(model, unseen.where(F.col("stroke") == 1))
+    traits = ["gender", "hypertension", "heart_disease", "ever_married", "work_type", "Residence_type",
+              "smoking_status", "age_decade"]
+    whole = {c: F.col(c).cast("int") for c in ("hypertension", "heart_disease")}
+    strokes = storage.saved(scored.withColumns({"age_decade": (F.floor(F.col("age") / 10) * 10).cast("int"), **whole})
+                            .select(*traits, (F.col("prediction") == 0).alias("unseen")), "heldout_strokes")
+    return misses.missed_groups(strokes, traits, "unseen").withColumnRenamed("rows", "strokes")
+
+
+def promote_retrained(spark: SparkSession, key: str, clean: DataFrame, seed: int = 42) -> DataFrame:
+    """Train on the present patients, and replace the model stored under ``key`` if the new one
+    has the higher AUC on the patients held out from both.
+
+    One row per model, ``saved`` and ``retrained``.  Both models' held-out risks are written.  The
+    new model is stored last, so a failed run leaves the old one in place."""
+    train, test = stroke.split_for_training(clean, seed)
+    models = {"saved": stroke.load_latest(spark, key), "retrained": stroke.fit_stroke_model(train, seed)}
+    risks = None
+    for name, model in models.items():
+        one = stroke.score(model, test).select(F.lit(name).alias("model"), "id", "stroke", "risk", "prediction")
+        risks = one if risks is None else risks.unionByName(one)
+    risks = storage.saved(risks, "promotion_risks")
+    quality = metrics.label_metrics(metrics.confusion_cells(risks, ["model"]), ["model"])
+    found = storage.saved(risks.groupBy("model").agg(F.count("*").alias("test_patients"))
+                          .join(metrics.roc_auc(risks, ["model"]).select("model", F.col("auc").alias("roc_auc")),
+                                "model", "left").join(quality, "model", "left"), "promotion_quality")
+    auc = {r["model"]: r["roc_auc"] for r in found.collect()}
+    better = None not in (auc.get("saved"), auc.get("retrained")) and auc["retrained"] > auc["saved"]
+    if better:
+        stroke.save_model(spark, models["retrained"], key)
+    return found.select("model", "test_patients", "roc_auc", "precision_stroke", "recall_stroke",
+                        (F.col("model") == ("retrained" if better else "saved")).alias("promoted"))

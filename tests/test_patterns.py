@@ -16,6 +16,9 @@ from tabrisk.models.optimise import minimise
 from tabrisk.operators import resampling
 from tabrisk.operators.conformal import class_sets
 from tabrisk.operators.faults import frequent_sets
+from tabrisk.operators.misses import missed_groups
+from tabrisk.operators.repairs import repair
+from tabrisk.operators.requests import validate
 from tabrisk.operators.shrinkage import fit_beta, shrunken_rates
 from tabrisk.plans import request_reports
 
@@ -166,3 +169,40 @@ def test_minima_of_many_functions():
     found = minimise(lambda x: ((scale * (x - centre)**2).sum(1) / 2 + ((x - centre)**4).sum(1),
                                 scale * (x - centre) + 4 * (x - centre)**3), np.zeros((3, 2)), 1e-9)
     assert found == pytest.approx(centre, abs=1e-3)
+
+
+def test_missed_groups_match_plain_counts(spark):
+    draw = random.Random(11)
+    rows = [(draw.choice("ab"), draw.choice([1, 2, 3]), draw.choice("xy"), draw.choice("uv"), draw.random() < 0.4)
+            for _ in range(60)]
+    table = spark.createDataFrame(rows, "t string, n int, l string, k string, missed boolean")
+    got = {tuple(r["traits"]): r for r in missed_groups(table, ["t", "n", "l", "k"], "missed").collect()}
+    total, lost, groups = len(rows), sum(r[4] for r in rows), defaultdict(list)
+    for r in rows:
+        names = [f"{c}={v}" for c, v in zip("tnlk", r)]
+        for size in (1, 2, 3):
+            for some in itertools.combinations(sorted(names), size):
+                groups[some].append(r[4])
+    chance = {g: sum(math.comb(lost, k) * math.comb(total - lost, len(m) - k) for k in range(sum(m), len(m) + 1))
+              / math.comb(total, len(m)) for g, m in groups.items()}
+    assert got.keys() == groups.keys()
+    for g, r in got.items():
+        assert (r["rows"], r["missed"]) == (len(groups[g]), sum(groups[g]))
+        assert r["p_value"] == pytest.approx(chance[g])
+        q = min(len(groups) * p / sum(x <= p * (1 + 1e-9) for x in chance.values())
+                for p in chance.values() if p >= chance[g] * (1 - 1e-9))
+        assert r["q_value"] == pytest.approx(q)
+
+
+def test_repairs_touch_only_spelling_and_markers(spark):
+    """Made-up request bodies, each with some faults."""
+    bodies = {
+        '{"age": 50, "avg_glucose_level": 90, "gender": " F\u00c9MALE ", "work_type": "Govt-job"}':
+            (["gender", "work_type"], [], "Female"),
+        '{"age": 50, "avg_glucose_level": 90, "bmi": " N/A ", "gender": "Male"}': (["bmi"], [], "Male"),
+        '{"age": 150, "avg_glucose_level": 90, "bmi": "", "gender": "man"}': (["bmi"], ["age", "gender"], "man"),
+        '{"age": 50, "avg_glucose_level": "90\\n", "bmi": -1, "gender": 3}':
+            ([], ["avg_glucose_level", "bmi", "gender"], None),
+        "[1]": ([], ["body"], None), "{": ([], ["body"], None)}
+    got = repair(validate(spark.createDataFrame([(b,) for b in [*bodies]], "body string"))).collect()
+    assert {r["body"]: (r["repaired"], r["errors"], r["gender"]) for r in got} == bodies
