@@ -116,3 +116,10 @@ JOBS.update({
     "smote_oversample": cmp.smote_oversample,
     "compare_imbalance_remedies": cmp.compare_imbalance_remedies,
 })
+
+from tabrisk.plans import tuning
+
+JOBS.update({
+    "tune_model_grid": tuning.tune_model_grid,
+    "compare_classifiers": tuning.compare_classifiers,
+})

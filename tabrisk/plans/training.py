@@ -175,7 +175,11 @@ def gender_stratified_models(spark: SparkSession, data_dir: str, seed: int = 42)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("gender", "test_rows", "test_positives", "roc_auc", "recall", "precision")
+    # A gender without test rows has a model all the same, and no figures.
+    fitted = spark.createDataFrame([(g,) for g in genders], "gender string")
+    return fitted.join(out, on="gender", how="left").select(
+        "gender", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("test_rows", "test_positives")],
+        "roc_auc", "recall", "precision")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
