@@ -32,6 +32,7 @@ FOREST_SIZES = [50, 100, 250, 500]
 SPLIT_RULES = {"log2": int(math.log2(len(PREDICTORS))), "sqrt": math.isqrt(len(PREDICTORS))}
 COMPONENTS = 300
 FITS_AT_ONCE = 8
+MOST_STEPS = 60  # of each fit; only kernel fits with a large C would take more
 
 Point = tuple[dict, float]  # parameters and mean accuracy
 
@@ -88,7 +89,8 @@ def linear_points(train: DataFrame) -> dict[str, list[Point]]:
     """Every penalty of the logistic and every penalty and width of the kernel classifier."""
     rows = linear_grid.packed(train, PREDICTORS, "stroke", "fold").persist(StorageLevel.MEMORY_AND_DISK)
     logistic, kernel = logistic_grid(DECADES), kernel_grid(DECADES, DECADES)
-    flat, curved = (grid.fold_accuracy(rows, grid.fit(rows, range(FOLDS))) for grid in (logistic, kernel))
+    flat, curved = (grid.fold_accuracy(rows, grid.fit(rows, range(FOLDS), most_steps=MOST_STEPS))
+                    for grid in (logistic, kernel))
     rows.unpersist()
     return {"LogisticRegression": [({"C": c}, float(flat[0, i])) for i, c in enumerate(DECADES)],
             "SupportVectorClassifier": [({"C": c, "gamma": gamma}, float(curved[j, i]))
@@ -139,7 +141,7 @@ def _refit(family: str, params: dict, train: DataFrame) -> Callable[[DataFrame],
     grid = logistic_grid([params["C"]]) if family == "LogisticRegression" \
         else kernel_grid([params["C"]], [params["gamma"]])
     rows = linear_grid.packed(train, PREDICTORS, "stroke", "fold").persist(StorageLevel.MEMORY_AND_DISK)
-    weights = grid.fit(rows, [linear_grid.NO_FOLD])[0, 0, 0]
+    weights = grid.fit(rows, [linear_grid.NO_FOLD], most_steps=MOST_STEPS)[0, 0, 0]
     rows.unpersist()
     return lambda data: grid.classify(data, PREDICTORS, "stroke", weights)
 
