@@ -14,6 +14,8 @@ COLS = ["a", "b", "c"]
 
 
 @pytest.fixture(scope="module")
+
+
 def data(spark):
     """Made-up rows of a rare class that depends on two of three predictors, in three folds."""
     rng = np.random.default_rng(3)
@@ -91,3 +93,16 @@ def test_kernel_grid_reaches_the_minimum(data):
 
 def test_first_of_equal_points_is_best():
     assert tuning.best_point([({"C": 1}, 0.5), ({"C": 2}, 0.9), ({"C": 3}, 0.9)]) == ({"C": 2}, 0.9)
+
+
+def test_kernel_margins_separate_rings(spark):
+    """Two made-up rings around one centre, which no line separates."""
+    turn = np.linspace(0, 2 * np.pi, 200, endpoint=False)
+    rows = [(i, float(r * np.cos(t)), float(r * np.sin(t)), int(r < 1), 0)
+            for i, (t, r) in enumerate(zip(turn, np.tile([0.4, 1.2], 100)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, stroke int, fold int")
+    grid = linear_grid.LinearGrid(linear_grid.rounded_hinge, [10.0], [tuning.projection(2, 100, 1.0, seed=1)])
+    weights = grid.fit(linear_grid.packed(df, ["a", "b"], "stroke", "fold"), [linear_grid.NO_FOLD])[0, 0, 0]
+    found = grid.margins(df, ["a", "b"], ["id", "stroke"], weights)
+    assert found.columns == ["id", "stroke", "margin"]
+    assert found.where((F.col("margin") > 0) == (F.col("stroke") == 1)).count() == len(rows)
