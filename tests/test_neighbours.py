@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tabrisk.operators import neighbours
@@ -38,3 +39,17 @@ def test_fewer_points_than_neighbours(spark):
     rows = neighbours.nearest_neighbours(blocks, 5, 2).collect()
     assert sorted((r["q_key"], r["neighbour_rank"], r["c_key"]) for r in rows) == [
         (1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+
+
+def test_points_are_compared_with_few_others(monkeypatch):
+    rng = np.random.default_rng(5)
+    at = rng.random((20_000, 3))
+    at[:8000] = at[0]  # copies in one place
+    key, compared = np.arange(len(at)), []
+    distances = neighbours._Index.distances
+    monkeypatch.setattr(neighbours._Index, "distances", lambda self, *a: compared.append(len(a[0])) or distances(self, *a))
+    index = neighbours._Index((key, key % 2, key, at), 5)
+    q, _, c = index.search(at, key, np.full(len(at), np.inf), 5, 2)
+    assert index.key[c[q == 7000]].tolist() == [0, 1, 2, 3, 4]
+    assert np.bincount(q).tolist() == [5] * len(at)
+    assert sum(compared) * neighbours.LEAF_ROWS < len(at) ** 2 / 20
