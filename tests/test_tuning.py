@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tabrisk.models import linear_grid, tree_grid
 from tabrisk.operators import sampling
 from tabrisk.plans import tuning
+from tabrisk.plans.comparison import PREDICTORS, synthetic_minority
 
 COLS = ["a", "b", "c"]
 
 
 @pytest.fixture(scope="module")
-
-
 def data(spark):
     """Made-up rows of a rare class that depends on two of three predictors, in three folds."""
     rng = np.random.default_rng(3)
@@ -106,3 +105,19 @@ def test_kernel_margins_separate_rings(spark):
     found = grid.margins(df, ["a", "b"], ["id", "stroke"], weights)
     assert found.columns == ["id", "stroke", "margin"]
     assert found.where((F.col("margin") > 0) == (F.col("stroke") == 1)).count() == len(rows)
+
+
+def test_synthetic_rows_need_few_joins(spark):
+    """Made-up patients.  Each origin brings its neighbours along instead of being joined to them."""
+    rng = np.random.default_rng(2)
+    rows = [(i, int(i % 4 == 0), *map(float, rng.random(len(PREDICTORS)))) for i in range(60)]
+    data = spark.createDataFrame(rows, "id long, stroke int, " + ", ".join(f"{c} double" for c in PREDICTORS))
+    made = synthetic_minority(data)
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") <= 4
+    places = {r["id"]: r for r in data.collect()}
+    found = made.collect()
+    assert len(found) == 30
+    for r in found:
+        a, b = places[r["origin_id"]], places[r["neighbour_id"]]
+        assert a["id"] != b["id"] and a["stroke"] == b["stroke"] == 1
+        assert [r[c] for c in PREDICTORS] == pytest.approx([a[c] + r["u"] * (b[c] - a[c]) for c in PREDICTORS])
