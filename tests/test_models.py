@@ -8,6 +8,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tabrisk.models import stroke
 from tabrisk.models.fourier import RandomFourierFeatures
 from tabrisk.operators import metrics
 from tabrisk.plans import training
@@ -43,3 +44,19 @@ def test_fourier_features_separate_rings(spark):
     linear = LinearSVC(regParam=1e-4, maxIter=200).fit(df)
     acc_l = linear.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc_k > 0.95 and acc_l < 0.8
+
+
+def test_boosting_starts_few_tasks_however_many_partitions(spark, tiny):
+    """Counts the tasks of the stages that find splits, for a table in 300 partitions."""
+    train = training.read_patient_export(spark, tiny).repartition(300)
+    context = spark.sparkContext
+    context.setJobGroup("few tasks", "fit")
+    try:
+        stroke.fit_stroke_model(train)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few tasks")
+              for s in tracker.getJobInfo(job).stageIds]
+    sizes = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert sizes and max(sizes) <= 3 * context.defaultParallelism
