@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 
-from tabrisk.models.attribution import leaves, shapley_values
+from tabrisk.models.attribution import leaves, replacement_changes, shapley_values
 from tabrisk.operators.auc_comparison import compare_auc
 from tabrisk.operators.calibration import calibrate
 from tabrisk.operators.drift import stability
@@ -99,6 +99,9 @@ def test_attributions_equal_the_mean_over_all_orders(spark):
     base = [0.5, 0.4, 0.6, 0.3]
     x = np.array([r[:4] for r in rows[:20]])
     got = shapley_values(x, np.array(base), trees, owner, 3)
+    for row, changes in zip(x, replacement_changes(x, np.array(base), trees, owner, 3)):
+        replaced = [[b if owner[s] == f else v for s, (v, b) in enumerate(zip(row, base))] for f in range(3)]
+        assert changes == pytest.approx([score(r) - score(row) for r in replaced])
     for row, values in zip(x, got):
         total = np.zeros(3)
         for order in itertools.permutations(range(3)):
